@@ -121,3 +121,57 @@ def publish_typed_records(
     return read_topic(spark, topic, streaming=False).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named order_text) for the typing
+# jobs, used by the tests to check them independently.
+_TYPED_ORDER_TEXT = r"""
+WITH cores AS (
+  SELECT *,
+    regexp_extract(Quantity, '^\s*([+-]?[0-9]+)\s*$', 1) AS q_core,
+    regexp_extract(UnitPrice, '^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$', 1) AS p_core,
+    regexp_extract(Discount, '^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$', 1) AS d_core,
+    regexp_extract(Tax, '^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$', 1) AS t_core,
+    regexp_extract(ShippingCost, '^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$', 1) AS s_core,
+    regexp_extract(TotalAmount, '^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$', 1) AS a_core
+  FROM order_text
+), typed AS (
+  SELECT *,
+    CASE WHEN q_core <> '' THEN TRY_CAST(q_core AS INTEGER) END AS q_val,
+    CASE WHEN p_core <> '' THEN TRY_CAST(p_core AS DOUBLE) END AS p_val,
+    CASE WHEN d_core <> '' THEN TRY_CAST(d_core AS DOUBLE) END AS d_val,
+    CASE WHEN t_core <> '' THEN TRY_CAST(t_core AS DOUBLE) END AS t_val,
+    CASE WHEN s_core <> '' THEN TRY_CAST(s_core AS DOUBLE) END AS s_val,
+    CASE WHEN a_core <> '' THEN TRY_CAST(a_core AS DOUBLE) END AS a_val
+  FROM cores
+)
+"""
+TYPED_ORDER_RECORDS_SQL = _TYPED_ORDER_TEXT + """
+SELECT source_file, OrderID, OrderDate, CustomerID, CustomerName, ProductID, ProductName,
+       Category, Brand, q_val AS Quantity, p_val AS UnitPrice, d_val AS Discount, t_val AS Tax,
+       s_val AS ShippingCost, a_val AS TotalAmount, PaymentMethod, OrderStatus, City, State,
+       Country, SellerID
+FROM typed
+WHERE q_val IS NOT NULL AND p_val IS NOT NULL AND d_val IS NOT NULL
+  AND t_val IS NOT NULL AND s_val IS NOT NULL AND a_val IS NOT NULL
+"""
+REJECTED_ORDER_ROWS_SQL = _TYPED_ORDER_TEXT + """
+SELECT source_file, OrderID, OrderDate, CustomerID, CustomerName, ProductID, ProductName,
+       Category, Brand, Quantity, UnitPrice, Discount, Tax, ShippingCost, TotalAmount,
+       PaymentMethod, OrderStatus, City, State, Country, SellerID,
+       CASE WHEN q_val IS NULL THEN 'Quantity' WHEN p_val IS NULL THEN 'UnitPrice'
+            WHEN d_val IS NULL THEN 'Discount' WHEN t_val IS NULL THEN 'Tax'
+            WHEN s_val IS NULL THEN 'ShippingCost' ELSE 'TotalAmount' END AS reason
+FROM typed
+WHERE q_val IS NULL OR p_val IS NULL OR d_val IS NULL
+   OR t_val IS NULL OR s_val IS NULL OR a_val IS NULL
+"""
+ACCEPTED_RECORD_COUNT_SQL = f"SELECT CAST(COUNT(*) AS BIGINT) AS records FROM ({TYPED_ORDER_RECORDS_SQL})"
+INGEST_COUNTS_BY_FILE_SQL = _TYPED_ORDER_TEXT + """
+SELECT source_file, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE q_val IS NOT NULL AND p_val IS NOT NULL AND d_val IS NOT NULL
+             AND t_val IS NOT NULL AND s_val IS NOT NULL AND a_val IS NOT NULL) AS BIGINT) AS accepted,
+       CAST(COUNT(*) FILTER (WHERE q_val IS NULL OR p_val IS NULL OR d_val IS NULL
+             OR t_val IS NULL OR s_val IS NULL OR a_val IS NULL) AS BIGINT) AS rejected
+FROM typed GROUP BY source_file
+"""

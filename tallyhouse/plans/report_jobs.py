@@ -181,3 +181,86 @@ def dashboard_page(spark: SparkSession, tables_dir: str, n: int | None = LATEST)
     for part in sections[1:]:
         page = page.unionByName(part)
     return page
+
+
+# Reference SQL (DuckDB dialect, over a view named minute_kpis) for the
+# reports above, used by the tests to check them independently.
+LATEST_ROWS_SQL = """
+SELECT window_start, window_end, Category AS category, Country AS country,
+       PaymentMethod AS payment_method, TotalOrders AS total_orders,
+       TotalQuantity AS total_quantity, TotalRevenue AS total_revenue,
+       TotalNetRevenue AS total_net_revenue, AvgOrderValue AS avg_order_value,
+       UniqueCustomers AS unique_customers
+FROM minute_kpis
+ORDER BY window_start DESC, category ASC NULLS FIRST, country ASC NULLS FIRST,
+         payment_method ASC NULLS FIRST, window_end ASC NULLS FIRST,
+         total_orders ASC NULLS FIRST, total_quantity ASC NULLS FIRST,
+         total_revenue ASC NULLS FIRST, total_net_revenue ASC NULLS FIRST,
+         avg_order_value ASC NULLS FIRST, unique_customers ASC NULLS FIRST
+LIMIT 1000
+"""
+
+
+def _over_latest(body: str) -> str:
+    return f"WITH latest AS ({LATEST_ROWS_SQL})\n{body}"
+
+
+GOLD_VIEW_SQL = """
+SELECT window_start, window_end, Category AS category, Country AS country,
+       PaymentMethod AS payment_method, TotalOrders AS total_orders,
+       TotalQuantity AS total_quantity, TotalRevenue AS total_revenue,
+       TotalNetRevenue AS total_net_revenue, AvgOrderValue AS avg_order_value,
+       UniqueCustomers AS unique_customers
+FROM minute_kpis
+"""
+UNITS_PER_ORDER_SQL = _over_latest(
+    "SELECT *, CASE WHEN total_orders = 0 THEN NULL "
+    "ELSE CAST(total_quantity AS DOUBLE) / total_orders END AS avg_quantity FROM latest"
+)
+WINDOW_TIMESTAMPS_SQL = _over_latest("SELECT window_start, window_end FROM latest")
+REVENUE_POINTS_SQL = _over_latest("SELECT window_start, total_revenue FROM latest")
+ORDER_POINTS_SQL = _over_latest("SELECT window_start, total_orders FROM latest")
+UNITS_PER_ORDER_POINTS_SQL = _over_latest(
+    "SELECT window_start, CASE WHEN total_orders = 0 THEN NULL "
+    "ELSE CAST(total_quantity AS DOUBLE) / total_orders END AS avg_quantity FROM latest"
+)
+HEADLINE_KPIS_SQL = _over_latest(
+    """SELECT CAST(SUM(total_orders) AS BIGINT) AS total_orders,
+       SUM(total_revenue) FILTER (WHERE total_revenue <> 'NaN'::DOUBLE) AS total_revenue,
+       AVG(avg_order_value) FILTER (WHERE avg_order_value <> 'NaN'::DOUBLE) AS avg_order_value,
+       CAST(SUM(unique_customers) AS BIGINT) AS unique_customers
+FROM latest"""
+)
+TOTAL_ORDERS_KPI_SQL = f"SELECT total_orders FROM ({HEADLINE_KPIS_SQL})"
+TOTAL_REVENUE_KPI_SQL = f"SELECT total_revenue FROM ({HEADLINE_KPIS_SQL})"
+AVG_ORDER_VALUE_KPI_SQL = f"SELECT avg_order_value FROM ({HEADLINE_KPIS_SQL})"
+UNIQUE_CUSTOMERS_KPI_SQL = f"SELECT unique_customers FROM ({HEADLINE_KPIS_SQL})"
+CATEGORY_ROW_COUNTS_SQL = _over_latest(
+    "SELECT category, CAST(COUNT(*) AS BIGINT) AS rows FROM latest "
+    "WHERE category IS NOT NULL GROUP BY category"
+)
+CATEGORY_ORDER_TOTALS_SQL = _over_latest(
+    "SELECT category, CAST(SUM(total_orders) AS BIGINT) AS orders FROM latest "
+    "WHERE category IS NOT NULL GROUP BY category"
+)
+TOP_CATEGORIES_SQL = _over_latest(
+    """SELECT CAST(ROW_NUMBER() OVER (ORDER BY rows DESC, category) AS INTEGER) AS rank,
+       category, rows
+FROM (SELECT category, CAST(COUNT(*) AS BIGINT) AS rows FROM latest
+      WHERE category IS NOT NULL GROUP BY category)
+ORDER BY rank LIMIT 10"""
+)
+PAYMENT_METHOD_SHARES_SQL = _over_latest(
+    """SELECT payment_method, rows, rows / SUM(rows) OVER () AS share
+FROM (SELECT payment_method, CAST(COUNT(*) AS BIGINT) AS rows FROM latest
+      WHERE payment_method IS NOT NULL GROUP BY payment_method)"""
+)
+CUSTOMERS_BY_WINDOW_SQL = _over_latest(
+    "SELECT window_start, CAST(SUM(unique_customers) AS BIGINT) AS unique_customers "
+    "FROM latest GROUP BY window_start"
+)
+WINDOW_ROLLUP_POINTS_SQL = _over_latest(
+    """SELECT window_start, CAST(SUM(total_orders) AS BIGINT) AS total_orders,
+       SUM(total_revenue) FILTER (WHERE total_revenue <> 'NaN'::DOUBLE) AS total_revenue
+FROM latest GROUP BY window_start"""
+)
