@@ -89,10 +89,7 @@ def refresh_partitions(spark: SparkSession, qualified: str) -> bool:
     when the catalog records partition columns. Returns whether it did.
     """
     spark.catalog.refreshTable(qualified)
-    database, table = [p.strip("`") for p in qualified.split(".", 1)]
-    partitioned = any(
-        c.isPartition for c in spark.catalog.listColumns(table, database)
-    )
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(qualified))
     if partitioned:
         spark.catalog.recoverPartitions(qualified)
         spark.catalog.refreshTable(qualified)
