@@ -32,17 +32,13 @@ def quantity_from_text(text: Column) -> Column:
 
 
 def amount_from_text(text: Column) -> Column:
-    """Double amount, or null when the text is not a number."""
+    """Double amount, or null when the text is not a number.
+
+    Spark's cast reads ``nan``, ``inf`` and ``infinity`` in any case with an
+    optional sign; only a signed NaN (``-nan``) is left for the fallback.
+    """
     core = F.regexp_extract(text, AMOUNT_PATTERN, 1)
-    word = F.lower(F.regexp_replace(core, r"^[+-]", ""))
-    negative = core.startswith("-")
-    return (
-        F.when(core == "", F.lit(None).cast("double"))
-        .when(word == "nan", F.lit(float("nan")))
-        .when(word.startswith("inf") & negative, F.lit(float("-inf")))
-        .when(word.startswith("inf"), F.lit(float("inf")))
-        .otherwise(core.try_cast("double"))
-    )
+    return F.when(core != "", F.coalesce(core.try_cast("double"), F.lit(float("nan"))))
 
 
 def typed_columns() -> dict[str, Column]:

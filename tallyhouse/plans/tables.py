@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import ENVELOPE
+from tallyhouse.session import spread_for_cpu
 from tallyhouse.sources.topic import FileTopic
 
 ORDER_TEXT = "order_text"
@@ -24,12 +25,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A raw table, spread over the cores if it arrives in too few splits."""
+    return spread_for_cpu(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order topic's messages as a batch, with the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, ORDER_MESSAGES))
+    return spread_for_cpu(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, ORDER_MESSAGES)))
 
 
 def order_topic(tables_dir: str) -> FileTopic:

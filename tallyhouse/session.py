@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC clock, adaptive execution with skew
 # handling, and no web UI.
@@ -43,6 +43,21 @@ def build_session(
     return builder.getOrCreate()
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields too few splits.
+
+    A large input arrives in many file splits and is returned unchanged; a
+    single unsplittable file would otherwise run all per-row parsing in one
+    task. Only batch DataFrames are considered.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set a local one only if none is set."""
     sc = spark.sparkContext
