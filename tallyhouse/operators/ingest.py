@@ -94,6 +94,16 @@ def reconcile_by_file(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(text_rows: DataFrame) -> DataFrame:
+    """Rejected rows per source file and failing field, for data-quality review."""
+    staged = with_typing(text_rows)
+    return (
+        staged.filter(F.col(REASON).isNotNull())
+        .groupBy(SOURCE_FILE, REASON)
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def encoded_records(records: DataFrame) -> DataFrame:
     """Each typed record as a UTF-8 JSON ``value``, with its source file."""
     return records.select(*_carried(records), encode_record().alias("value"))

@@ -17,6 +17,7 @@ from tallyhouse.operators.ingest import (
     encoded_records,
     reconcile_by_file,
     rejected_records,
+    rejection_reasons,
     require_record_fields,
     roundtrip_mismatches,
     typed_records,
@@ -49,6 +50,11 @@ def ingest_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_by_file(read_table(spark, tables_dir, ORDER_TEXT))
 
 
+def rejection_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected order rows counted per source file and failing field."""
+    return rejection_reasons(read_table(spark, tables_dir, ORDER_TEXT))
+
+
 def encoded_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each typed record as one UTF-8 JSON message value."""
     return encoded_records(typed_order_records(spark, tables_dir))
@@ -167,6 +173,10 @@ WHERE q_val IS NULL OR p_val IS NULL OR d_val IS NULL
    OR t_val IS NULL OR s_val IS NULL OR a_val IS NULL
 """
 ACCEPTED_RECORD_COUNT_SQL = f"SELECT CAST(COUNT(*) AS BIGINT) AS records FROM ({TYPED_ORDER_RECORDS_SQL})"
+REJECTION_REASONS_BY_FILE_SQL = f"""
+SELECT source_file, reason, CAST(COUNT(*) AS BIGINT) AS rows
+FROM ({REJECTED_ORDER_ROWS_SQL}) GROUP BY source_file, reason
+"""
 INGEST_COUNTS_BY_FILE_SQL = _TYPED_ORDER_TEXT + """
 SELECT source_file, CAST(COUNT(*) AS BIGINT) AS lines,
        CAST(COUNT(*) FILTER (WHERE q_val IS NOT NULL AND p_val IS NOT NULL AND d_val IS NOT NULL

@@ -7,6 +7,8 @@ checked on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +38,18 @@ def bronze_rows_with_raw_value(spark: SparkSession, tables_dir: str) -> DataFram
     return bronze_rows(read_messages(spark, tables_dir), keep_raw_value=True)
 
 
-def audit_clock_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingestion and processing time stamped on every message by its batch."""
-    bronze = bronze_rows(read_messages(spark, tables_dir))
-    return bronze.select(
-        *MESSAGE_ID, "ingestion_timestamp", F.current_timestamp().alias("processing_timestamp")
-    )
+def audit_clock_columns(
+    spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Ingestion and processing time stamped on every message by its batch.
+
+    Without ``clock`` each stamp is the batch's own ``current_timestamp()``;
+    with it, every row carries the given instant.
+    """
+    fixed = None if clock is None else F.lit(clock).cast("timestamp")
+    silver_clock = F.current_timestamp() if fixed is None else fixed
+    bronze = bronze_rows(read_messages(spark, tables_dir), clock=fixed)
+    return bronze.select(*MESSAGE_ID, "ingestion_timestamp", silver_clock.alias("processing_timestamp"))
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,6 +111,11 @@ def revenue_orders_fit(spark: SparkSession, tables_dir: str, n: int | None = LAT
     return reports.revenue_trend(latest_gold(spark, tables_dir, n))
 
 
+def revenue_trend_points(spark: SparkSession, tables_dir: str, n: int | None = LATEST) -> DataFrame:
+    """Each latest row with the revenue the least-squares line predicts for it."""
+    return reports.fitted_values(latest_gold(spark, tables_dir, n))
+
+
 def dashboard_page(spark: SparkSession, tables_dir: str, n: int | None = LATEST) -> DataFrame:
     """Every Gold figure of the report page from one read of the latest rows.
 

@@ -228,3 +228,10 @@ def test_load_and_publish_counts_and_rejects(spark, odd):
     assert spark.read.parquet(result.rejected_path).count() == text.count() - result.accepted
     with pytest.raises(MissingFieldsError):
         ingest_jobs.load_and_publish(text.drop("Quantity"), topic, f"{work}/rejected2")
+
+
+def test_rejection_reasons_match_reference_sql(spark, odd):
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW order_text AS SELECT * FROM '{odd}/order_text.parquet'")
+    got = multiset(spark_rows(ingest_jobs.rejection_reasons_by_file(spark, odd)))
+    assert got == multiset(con.sql(ingest_jobs.REJECTION_REASONS_BY_FILE_SQL).fetchall())

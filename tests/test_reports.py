@@ -136,3 +136,10 @@ def test_dashboard_page_has_every_section(spark, sf001):
     sections = {r.section for r in report_jobs.dashboard_page(spark, sf001).select("section").distinct().collect()}
     assert sections == {"kpi", "series_total_revenue", "series_total_orders", "series_avg_quantity",
                         "category_rows", "payment_share", "customers_per_window", "trend"}
+
+
+def test_fitted_values_lie_on_the_line(golden_view):
+    rows = reports.fitted_values(golden_view).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r.fitted_revenue == pytest.approx(120.0 - 20.0 * r.total_orders)
