@@ -17,6 +17,7 @@ from tallyhouse.schemas import AMOUNT_FIELDS, RECORD, RECORD_FIELDS
 
 _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 _DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_SPACE = " \t\n\r"
 
 # Spark's JSON writer quotes non-finite doubles; this turns the quoted word
 # back into a bare one, only for the amount keys. Inside a text value every
@@ -45,8 +46,9 @@ def decode_record(text: Column, schema: T.StructType = RECORD) -> Column:
     """Parse JSON text into a struct of ``schema``.
 
     Anything that does not end as a JSON object (truncated text, a bare word,
-    an empty value) decodes to an all-null struct rather than an error.
+    an empty value) decodes to null fields rather than an error. The guard is
+    applied to the text, not the struct, so Catalyst can still prune the
+    parsed schema to the fields a query reads.
     """
-    parsed = F.from_json(text, schema, _DECODE_OPTIONS)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(text.rlike(r"\}\s*$"), parsed).otherwise(empty)
+    ends_as_object = F.btrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.from_json(F.when(ends_as_object, text), schema, _DECODE_OPTIONS)

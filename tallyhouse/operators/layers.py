@@ -14,18 +14,28 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_parts, parse_order_date
 from tallyhouse.functions.json_codec import decode_record, value_text
 from tallyhouse.functions.money import discount_amount, line_revenue, net_revenue
-from tallyhouse.schemas import BRONZE, MESSAGE_ID, RECORD_FIELDS, SILVER
+from tallyhouse.schemas import BRONZE, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
 
 
 def _clock(clock: Column | None) -> Column:
     return F.current_timestamp() if clock is None else clock.cast("timestamp")
 
 
+def _parsed_once(text: Column) -> Column:
+    """The decoded record as a one-row generator over its fields.
+
+    Emitting the fields through ``inline`` makes them a generator's output,
+    which filters on them cannot be pushed below, so each message value is
+    parsed once even when a quality filter and a projection both read it.
+    A value that does not parse yields one row of nulls.
+    """
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD.fields])
+    return F.inline(F.array(F.coalesce(decode_record(text), empty)))
+
+
 def decoded_messages(envelope: DataFrame) -> DataFrame:
     """Message id and the 20 decoded record fields of every message."""
-    return envelope.select(
-        *MESSAGE_ID, decode_record(value_text(F.col("value"))).alias("_record")
-    ).select(*MESSAGE_ID, *[F.col(f"_record.{n}").alias(n) for n in RECORD_FIELDS])
+    return envelope.select(*MESSAGE_ID, _parsed_once(value_text(F.col("value"))))
 
 
 def bronze_rows(
@@ -41,15 +51,12 @@ def bronze_rows(
     raw = value_text(F.col("value"))
     extra = [raw.alias("raw_value")] if keep_raw_value else []
     staged = envelope.select(
-        F.col("timestamp").alias("kafka_timestamp"),
-        *MESSAGE_ID,
-        decode_record(raw).alias("_record"),
-        *extra,
+        F.col("timestamp").alias("kafka_timestamp"), *MESSAGE_ID, *extra, _parsed_once(raw)
     )
     return staged.select(
         "kafka_timestamp",
         *MESSAGE_ID,
-        *[F.col(f"_record.{n}").alias(n) for n in RECORD_FIELDS],
+        *RECORD_FIELDS,
         _clock(clock).alias("ingestion_timestamp"),
         *(["raw_value"] if keep_raw_value else []),
     )
