@@ -29,7 +29,14 @@ def record_json(fields: list[str] | None = None) -> Column:
     """The record columns as one JSON object text, keys in record order."""
     names = fields or RECORD_FIELDS
     text = F.to_json(F.struct(*[F.col(n) for n in names]), _ENCODE_OPTIONS)
-    return F.regexp_replace(text, _QUOTED_SPECIAL, '"$1":$2')
+    amounts = [F.col(n) for n in AMOUNT_FIELDS if n in names]
+    if not amounts:
+        return text
+    special = None
+    for amount in amounts:
+        flag = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
+        special = flag if special is None else special | flag
+    return F.when(special, F.regexp_replace(text, _QUOTED_SPECIAL, '"$1":$2')).otherwise(text)
 
 
 def encode_record(fields: list[str] | None = None) -> Column:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.json_codec import decode_record, encode_record, record_json
+from tallyhouse.functions.rows import struct_fields_once
 from tallyhouse.functions.text_typing import first_failed_field, typed_columns
 from tallyhouse.schemas import RECORD, RECORD_FIELDS
 
@@ -45,15 +47,22 @@ def with_typing(text_rows: DataFrame) -> DataFrame:
     """
     require_record_fields(text_rows)
     typed = typed_columns()
-    columns: list[Column] = [F.col(c) for c in _carried(text_rows)]
-    for name in RECORD_FIELDS:
-        if name in typed:
-            columns.append(typed[name].alias(name))
-            columns.append(F.col(name).alias(f"_text_{name}"))
-        else:
-            columns.append(F.col(name))
-    columns.append(first_failed_field(typed).alias(REASON))
-    return text_rows.select(*columns)
+    outcome = T.StructType(
+        [T.StructField(name, RECORD[name].dataType) for name in typed]
+        + [T.StructField(REASON, T.StringType())]
+    )
+    computed = F.struct(*[expr.alias(name) for name, expr in typed.items()],
+                        first_failed_field(typed).alias(REASON))
+    staged = text_rows.select(
+        *[F.col(c) for c in _carried(text_rows)],
+        *[F.col(n).alias(f"_text_{n}") if n in typed else F.col(n) for n in RECORD_FIELDS],
+        struct_fields_once(computed, outcome),
+    )
+    return staged.select(
+        *_carried(text_rows),
+        *[c for n in RECORD_FIELDS for c in ((n, f"_text_{n}") if n in typed else (n,))],
+        REASON,
+    )
 
 
 def typed_records(text_rows: DataFrame) -> DataFrame:
@@ -115,11 +124,12 @@ def roundtrip_mismatches(records: DataFrame) -> DataFrame:
     One row: ``records`` and ``mismatches``. Fields compare null-safely and
     NaN equals NaN, so a faithful codec gives zero.
     """
+    back = T.StructType([T.StructField(f"_back_{f.name}", f.dataType) for f in RECORD.fields])
     decoded = records.select(
         *[F.col(n).alias(f"_orig_{n}") for n in RECORD_FIELDS],
-        decode_record(record_json()).alias("_back"),
+        struct_fields_once(decode_record(record_json()), RECORD).alias(*back.fieldNames()),
     )
-    differs = [~F.col(f"_orig_{n}").eqNullSafe(F.col(f"_back.{n}")) for n in RECORD_FIELDS]
+    differs = [~F.col(f"_orig_{n}").eqNullSafe(F.col(f"_back_{n}")) for n in RECORD_FIELDS]
     any_diff = differs[0]
     for d in differs[1:]:
         any_diff = any_diff | d

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_parts, parse_order_date
 from tallyhouse.functions.json_codec import decode_record, value_text
 from tallyhouse.functions.money import discount_amount, line_revenue, net_revenue
+from tallyhouse.functions.rows import struct_fields_once
 from tallyhouse.schemas import BRONZE, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
 
 
@@ -22,15 +23,8 @@ def _clock(clock: Column | None) -> Column:
 
 
 def _parsed_once(text: Column) -> Column:
-    """The decoded record as a one-row generator over its fields.
-
-    Emitting the fields through ``inline`` makes them a generator's output,
-    which filters on them cannot be pushed below, so each message value is
-    parsed once even when a quality filter and a projection both read it.
-    A value that does not parse yields one row of nulls.
-    """
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD.fields])
-    return F.inline(F.array(F.coalesce(decode_record(text), empty)))
+    """The decoded record's fields, parsed once per message."""
+    return struct_fields_once(decode_record(text), RECORD)
 
 
 def decoded_messages(envelope: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_codec import decode_record
+from tallyhouse.functions.rows import struct_fields_once
 from tallyhouse.schemas import BRONZE
 
 BRONZE_READ_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
@@ -24,4 +25,4 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_bronze_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Bronze rows from a column of JSON line text, one row per line."""
-    return lines.select(decode_record(F.col(column), BRONZE).alias("_row")).select("_row.*")
+    return lines.select(struct_fields_once(decode_record(F.col(column), BRONZE), BRONZE))
