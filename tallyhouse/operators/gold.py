@@ -46,6 +46,7 @@ def gold_measures(
     watermark_delay: str | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
     distinct_rsd: float = DISTINCT_RSD,
+    money_accumulator: str | None = None,
 ) -> DataFrame:
     """Aggregate Silver rows into Gold, in Gold's column order.
 
@@ -58,17 +59,30 @@ def gold_measures(
     ``watermark_delay`` bounds streaming state: with append output a group
     is emitted once, when the watermark passes its window end, and rows for
     windows already closed are dropped.
+
+    ``money_accumulator`` (for example ``"decimal(18,4)"``) sums the money
+    columns exactly in that type and returns doubles, so totals and means do
+    not depend on the order rows were added in. It is off by default because
+    a NaN amount cannot be a decimal and would be skipped instead of
+    propagating.
     """
     rows = silver
     if watermark_delay:
         rows = rows.withWatermark(time_col, watermark_delay)
     grouped = rows.groupBy(time_window(time_col, duration).alias("window"), *dimensions)
+    if money_accumulator:
+        amount = F.col("TotalAmount").try_cast(money_accumulator)
+        revenue = F.sum(amount).cast("double")
+        net = F.sum(F.col("NetRevenue").try_cast(money_accumulator)).cast("double")
+        mean = F.try_divide(revenue, F.count(amount).cast("double"))
+    else:
+        revenue, net, mean = F.sum("TotalAmount"), F.sum("NetRevenue"), F.avg("TotalAmount")
     measures = grouped.agg(
         F.count("OrderID").alias("TotalOrders"),
         F.sum(F.col("Quantity").cast("long")).alias("TotalQuantity"),
-        F.sum("TotalAmount").alias("TotalRevenue"),
-        F.sum("NetRevenue").alias("TotalNetRevenue"),
-        F.avg("TotalAmount").alias("AvgOrderValue"),
+        revenue.alias("TotalRevenue"),
+        net.alias("TotalNetRevenue"),
+        mean.alias("AvgOrderValue"),
         F.approx_count_distinct("CustomerID", distinct_rsd).alias("UniqueCustomers"),
     )
     return measures.select(

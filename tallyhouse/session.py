@@ -48,19 +48,26 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     A large input arrives in many file splits and is returned unchanged; a
     single unsplittable file would otherwise run all per-row parsing in one
-    task. Only batch DataFrames are considered.
+    task. Streaming DataFrames, and sessions that do not expose partition
+    counts, are returned unchanged.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def shared_work_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set a local one only if none is set."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return (configured or tempfile.mkdtemp(prefix="tallyhouse-")).rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)

@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 3, 2, 10, 0, 5)
 
 
 def envelope(spark, records, times=None):
+    """Made-up broker envelopes for the test, one per record (or raw text)."""
     rows = []
     for i, rec in enumerate(records):
         value = None if rec is None else (rec if isinstance(rec, str) else json.dumps(rec)).encode()
@@ -29,6 +30,7 @@ def envelope(spark, records, times=None):
 
 
 def record(**fields):
+    """A made-up order record for the test; keyword arguments override fields."""
     base = dict(OrderID="O", OrderDate="2020-01-05", CustomerID="C", Category="Books",
                 Country="DE", PaymentMethod="Card", Quantity=1, UnitPrice=1.0, Discount=0.0,
                 TotalAmount=1.0)
@@ -202,3 +204,12 @@ def test_quality_filter_ignores_status(spark):
 def test_gold_column_order(spark, sf0001):
     assert gold_jobs.batch_gold(spark, sf0001).columns == GOLD.fieldNames()
     assert RECORD_FIELDS[:2] == ["OrderID", "OrderDate"]
+
+
+def test_decimal_money_accumulator_matches_exact_sums(spark):
+    # Made-up amounts whose double sum depends on the order of addition.
+    amounts = [0.1, 0.2, 0.3, 1e-4, 12.3456]
+    env = envelope(spark, [record(TotalAmount=a, OrderID=f"O{i}") for i, a in enumerate(amounts)])
+    silver = silver_rows(bronze_rows(env))
+    g = gold_measures(silver, time_col="kafka_timestamp", money_accumulator="decimal(18,4)").first()
+    assert g.TotalRevenue == 12.9457 and g.AvgOrderValue == pytest.approx(12.9457 / 5)

@@ -20,6 +20,7 @@ END = dt.timedelta(minutes=1)
 
 @pytest.fixture()
 def golden_view(spark):
+    # Made-up Gold rows for the test.
     rows = [
         (W0, W0 + END, "Books", "DE", "Card", 1, 2, 100.0, 90.0, 100.0, 1),
         (W0, W0 + END, "Toys", "DE", "Card", 3, 6, 60.0, 50.0, 20.0, 2),

@@ -22,6 +22,7 @@ from tallyhouse.streaming.layers import LakePaths, LayerPaths, StreamFailure, ru
 
 
 def _messages(spark, times, offset0=0):
+    """Made-up order messages for the test, created at the given times."""
     rows = []
     for i, t in enumerate(times):
         value = json.dumps({"OrderID": f"O{offset0 + i}", "Quantity": 1, "TotalAmount": 1.0,
