@@ -2,8 +2,8 @@
 
 Gold here windows on broker time (``kafka_timestamp``), so a replay gives the
 same windows and a batch backfill can be checked against the stream. The
-processing-time stream of :func:`processing_time_gold_stream` keeps the
-original dashboard's definition.
+stream of :func:`processing_time_gold_stream` windows on processing time, the
+layer streams' default.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def stateful_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def processing_time_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming Gold on processing time, as the dashboard's pipeline runs it.
+    """Streaming Gold on processing time, the layer streams' default.
 
     In a bounded run every row shares one batch clock, so the watermark
     cannot pass any window and nothing is emitted yet; a continuous run
