@@ -14,17 +14,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.gold import WATERMARK_DELAY, WINDOW, gold_measures
 from tallyhouse.operators.layers import bronze_rows, silver_rows
-from tallyhouse.schemas import DIMENSIONS, SILVER_PARTITIONS
+from tallyhouse.schemas import DIMENSIONS, MESSAGE_ID, SILVER_PARTITIONS
 from tallyhouse.sinks.layer_files import BRONZE_WRITE_OPTIONS
 from tallyhouse.sources.topic import Topic, read_topic
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "10 seconds"
 GOLD_TRIGGER = "30 seconds"
+SILVER_FILES_PER_MONTH = 4
 
 
 @dataclass(frozen=True)
@@ -87,10 +89,22 @@ def start_silver(
     available_now: bool = False,
     interval: str = SILVER_TRIGGER,
     name: str | None = None,
+    files_per_month: int | None = SILVER_FILES_PER_MONTH,
 ) -> StreamingQuery:
-    """Append Silver rows of a message stream as Parquet by Year and Month."""
+    """Append Silver rows of a message stream as Parquet by Year and Month.
+
+    Each micro-batch is shuffled on Year, Month and a hash of the message id
+    cut into ``files_per_month`` buckets, so a batch writes at most that many
+    files per month instead of one per task per month, and a month holding
+    most of a batch is still spread over several tasks. ``None`` skips the
+    shuffle.
+    """
+    rows = silver_rows(bronze_rows(messages))
+    if files_per_month:
+        bucket = F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(files_per_month))
+        rows = rows.repartition(*[F.col(c) for c in SILVER_PARTITIONS], bucket)
     writer = (
-        silver_rows(bronze_rows(messages))
+        rows
         .writeStream.format("parquet")
         .partitionBy(*SILVER_PARTITIONS)
         .outputMode("append")
