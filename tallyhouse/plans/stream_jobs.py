@@ -1,8 +1,9 @@
 """Streaming jobs: the topic source, Bronze and Silver streams, sinks and runs.
 
-Each job runs its streams as bounded (``availableNow``) runs over the order
-topic under the session's work root, then returns the written folder read
-back, which only includes committed files.
+Each job runs its streams over the order topic under the session's work
+root, as bounded (``availableNow``) runs or on their periodic triggers until
+caught up, then returns the written folder read back, which only includes
+committed files.
 """
 
 from __future__ import annotations
@@ -97,13 +98,24 @@ def _layer_counts(spark: SparkSession, lake: LakePaths) -> DataFrame:
 
 
 def incremental_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catch Bronze and Silver up in bounded runs; rows per layer."""
+    """Run Bronze and Silver on their periodic triggers until caught up.
+
+    Both start on their 10-second triggers and are stopped once they have
+    processed everything available, which is the state a bounded
+    ``availableNow`` run also reaches in one go. One row per layer.
+    """
     lake = LakePaths.under(new_work_dir(spark, "incremental"))
     topic = order_topic(tables_dir)
-    bronze = start_bronze(read_topic(spark, topic), lake.bronze, available_now=True)
-    silver = start_silver(read_topic(spark, topic), lake.silver, available_now=True)
-    bronze.awaitTermination()
-    silver.awaitTermination()
+    queries = [
+        start_bronze(read_topic(spark, topic), lake.bronze),
+        start_silver(read_topic(spark, topic), lake.silver),
+    ]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     return _layer_counts(spark, lake)
 
 
