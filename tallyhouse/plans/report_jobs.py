@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import reports
-from tallyhouse.plans.tables import MINUTE_KPIS, read_table
+from tallyhouse.plans.tables import MINUTE_KPIS, table_path
 from tallyhouse.schemas import GOLD
 from tallyhouse.session import shared_work_root
 
@@ -19,7 +19,7 @@ LATEST = reports.LATEST_ROWS
 
 def gold_view_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Gold row with its 11 snake_case columns."""
-    gold = spark.read.schema(GOLD).parquet(f"{tables_dir.rstrip('/')}/{MINUTE_KPIS}.parquet")
+    gold = spark.read.schema(GOLD).parquet(table_path(tables_dir, MINUTE_KPIS))
     return reports.gold_view_frame(gold)
 
 
