@@ -108,7 +108,11 @@ def shares(rows: DataFrame, column: str) -> DataFrame:
 
 
 def top_values(rows: DataFrame, column: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most frequent non-null values, ranked 1..k, ties by value."""
+    """The ``k`` most frequent non-null values, ranked 1..k, ties by value.
+
+    The counts are cut to ``k`` rows first; the ranking window then numbers
+    only those k rows.
+    """
     order = [F.col("rows").desc(), F.col(column).asc()]
     top = frequency(rows, column).orderBy(*order).limit(k)
     return top.select(

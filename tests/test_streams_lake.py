@@ -188,3 +188,22 @@ def test_no_python_udfs_in_plans(spark, sf001):
     for df in (gold_jobs.batch_gold(spark, sf001), message_jobs.silver_batch_rows(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_backlog_cut_into_triggers_keeps_every_message(spark):
+    work = new_work_dir(spark, "triggers")
+    topic = FileTopic(folder=f"{work}/topic", max_files_per_trigger=1)
+    for part in range(3):
+        times = [dt.datetime(2026, 3, 2, 10, part, s) for s in range(5)]
+        _messages(spark, times, offset0=part * 5).coalesce(1).write.mode("append").parquet(topic.folder)
+    lake = LakePaths.under(f"{work}/lake")
+    from tallyhouse.streaming.layers import start_bronze
+
+    query = start_bronze(read_topic(spark, topic), lake.bronze, available_now=True)
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3
+    from tallyhouse.sources.bronze_files import read_bronze
+
+    offsets = sorted(r.offset for r in read_bronze(spark, lake.bronze.data).collect())
+    assert offsets == list(range(15))
