@@ -95,16 +95,13 @@ def frequency(
 def shares(rows: DataFrame, column: str) -> DataFrame:
     """Rows per non-null value of ``column`` and each value's share.
 
-    The total is a one-row global aggregate joined back by broadcast, so
-    the grouped counts never have to meet in one task.
+    The total is one global count, fetched as a single number and applied
+    as a literal, so no join and no single-task window is needed.
     """
     counts = frequency(rows, column)
-    total = counts.agg(F.sum("rows").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select(column, "rows", (F.col("rows") / F.col("_total")).alias("share"))
-    )
+    total = rows.filter(F.col(column).isNotNull()).count()
+    share = F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return counts.select(column, "rows", share.alias("share"))
 
 
 def top_values(rows: DataFrame, column: str, k: int = TOP_K) -> DataFrame:
@@ -154,15 +151,14 @@ def revenue_trend(rows: DataFrame) -> DataFrame:
 
 
 def fitted_values(rows: DataFrame) -> DataFrame:
-    """Each point with its fitted revenue from :func:`revenue_trend`."""
-    fit = revenue_trend(rows).withColumn("_one", F.lit(1))
-    return (
-        rows.withColumn("_one", F.lit(1))
-        .join(F.broadcast(fit), "_one")
-        .select(
-            "window_start",
-            "total_orders",
-            "total_revenue",
-            (F.col("intercept") + F.col("slope") * F.col("total_orders")).alias("fitted_revenue"),
-        )
-    )
+    """Each point with its fitted revenue from :func:`revenue_trend`.
+
+    The fit is one row; its slope and intercept are fetched as two numbers
+    and applied as literals.
+    """
+    fit = revenue_trend(rows).first()
+    if fit is None or fit["slope"] is None:
+        fitted = F.lit(None).cast("double")
+    else:
+        fitted = F.lit(fit["intercept"]) + F.lit(fit["slope"]) * F.col("total_orders")
+    return rows.select("window_start", "total_orders", "total_revenue", fitted.alias("fitted_revenue"))

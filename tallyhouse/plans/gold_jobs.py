@@ -103,20 +103,17 @@ def stream_batch_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row: ``closed_groups`` (batch groups with window_end at most the
     largest Silver broker time minus the watermark delay) and ``mismatches``
     (groups in only one result or differing in a measure beyond 1e-9
-    relative; NaN equals NaN).
+    relative; NaN equals NaN). The horizon is one global maximum, fetched as
+    a single value.
     """
     streamed = stateful_gold_closed_windows(spark, tables_dir)
-    silver = silver_batch_rows(spark, tables_dir)
-    horizon = silver.agg(
-        (F.max(EVENT_TIME) - F.expr(f"INTERVAL {WATERMARK_DELAY}")).alias("_horizon")
-    ).withColumn("_one", F.lit(1))
-    batch = (
-        batch_gold(spark, tables_dir)
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(horizon), "_one")
-        .filter(F.col("window_end") <= F.col("_horizon"))
-        .drop("_one", "_horizon")
-    )
+    latest = silver_batch_rows(spark, tables_dir).agg(F.max(EVENT_TIME)).first()[0]
+    batch = batch_gold(spark, tables_dir)
+    if latest is None:
+        batch = batch.filter(F.lit(False))
+    else:
+        horizon = F.lit(latest) - F.expr(f"INTERVAL {WATERMARK_DELAY}")
+        batch = batch.filter(F.col("window_end") <= horizon)
     measures = ["TotalOrders", "TotalQuantity", "TotalRevenue", "TotalNetRevenue", "AvgOrderValue"]
     b = batch.select(*GROUP_KEY, *[F.col(m).alias(f"b_{m}") for m in measures], F.lit(1).alias("_b"))
     s = streamed.select(*GROUP_KEY, *[F.col(m).alias(f"s_{m}") for m in measures], F.lit(1).alias("_s"))
