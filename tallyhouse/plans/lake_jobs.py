@@ -84,9 +84,17 @@ def silver_sample(
     year: int = DRILL_YEAR,
     month: int = DRILL_MONTH,
     n: int = SAMPLE_ROWS,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
-    """Up to ``n`` rows of one Silver month for a drill-down view."""
-    return silver_month(spark, tables_dir, year, month).limit(n)
+    """Up to ``n`` rows of one Silver month for a drill-down view.
+
+    Without ``order_by`` any ``n`` rows are taken and the scan stops early;
+    with it, the first ``n`` rows in that order (a bounded top-k).
+    """
+    month_rows = silver_month(spark, tables_dir, year, month)
+    if order_by:
+        month_rows = month_rows.orderBy(*order_by)
+    return month_rows.limit(n)
 
 
 def silver_month_export(
@@ -95,10 +103,12 @@ def silver_month_export(
     year: int = DRILL_YEAR,
     month: int = DRILL_MONTH,
     n: int = SAMPLE_ROWS,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
     """Export a Silver month sample as one CSV file and read it back."""
     folder = f"{new_work_dir(spark, 'silver-export')}/csv"
-    export_csv(silver_sample(spark, tables_dir, year, month, n), folder, single_file=True)
+    sample = silver_sample(spark, tables_dir, year, month, n, order_by)
+    export_csv(sample, folder, single_file=True)
     return read_csv_export(spark, folder, SILVER)
 
 

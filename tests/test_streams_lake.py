@@ -207,3 +207,12 @@ def test_backlog_cut_into_triggers_keeps_every_message(spark):
 
     offsets = sorted(r.offset for r in read_bronze(spark, lake.bronze.data).collect())
     assert offsets == list(range(15))
+
+
+def test_ordered_silver_sample_is_the_first_rows(spark, sf001):
+    month = lake_jobs.silver_month(spark, sf001, 2020, 1)
+    order = ["offset", "partition"]
+    want = [(r.partition, r.offset) for r in month.orderBy(*order).limit(5).collect()]
+    got = [(r.partition, r.offset) for r in lake_jobs.silver_sample(spark, sf001, 2020, 1, 5, order).collect()]
+    assert got == want
+    assert lake_jobs.silver_sample(spark, sf001, 2020, 1, 10**6).count() == month.count()
