@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import calendar_parts, parse_order_date
 from tallyhouse.functions.json_codec import decode_record, value_text
 from tallyhouse.functions.money import discount_amount, line_revenue, net_revenue
 from tallyhouse.functions.rows import struct_fields_once
-from tallyhouse.schemas import BRONZE, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
+from tallyhouse.schemas import AMOUNT_FIELDS, BRONZE, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
 
 
 def _clock(clock: Column | None) -> Column:
@@ -27,9 +27,30 @@ def _parsed_once(text: Column) -> Column:
     return struct_fields_once(decode_record(text), RECORD)
 
 
+def _record_columns(raw: Column) -> list[Column]:
+    """The 20 record fields after parsing, with quoted infinities rejected.
+
+    A producer writes non-finite amounts as the bare words NaN, Infinity and
+    -Infinity; as a JSON string only "NaN" is accepted for an amount. Spark's
+    parser also reads the strings "Infinity" and "-INF", so an infinite
+    amount is checked against the raw text (only then, so the check is rare)
+    and nulled when its value was quoted.
+    """
+    out = []
+    for name in RECORD_FIELDS:
+        column = F.col(name)
+        if name in AMOUNT_FIELDS:
+            quoted = raw.rlike(f'"{name}"\\s*:\\s*"')
+            column = F.when((F.abs(column) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(column)
+        out.append(column.alias(name))
+    return out
+
+
 def decoded_messages(envelope: DataFrame) -> DataFrame:
     """Message id and the 20 decoded record fields of every message."""
-    return envelope.select(*MESSAGE_ID, _parsed_once(value_text(F.col("value"))))
+    raw = value_text(F.col("value"))
+    parsed = envelope.select(*MESSAGE_ID, raw.alias("_raw"), _parsed_once(raw))
+    return parsed.select(*MESSAGE_ID, *_record_columns(F.col("_raw")))
 
 
 def bronze_rows(
@@ -43,16 +64,15 @@ def bronze_rows(
     ``raw_value`` so nothing that failed to parse is lost.
     """
     raw = value_text(F.col("value"))
-    extra = [raw.alias("raw_value")] if keep_raw_value else []
     staged = envelope.select(
-        F.col("timestamp").alias("kafka_timestamp"), *MESSAGE_ID, *extra, _parsed_once(raw)
+        F.col("timestamp").alias("kafka_timestamp"), *MESSAGE_ID, raw.alias("_raw"), _parsed_once(raw)
     )
     return staged.select(
         "kafka_timestamp",
         *MESSAGE_ID,
-        *RECORD_FIELDS,
+        *_record_columns(F.col("_raw")),
         _clock(clock).alias("ingestion_timestamp"),
-        *(["raw_value"] if keep_raw_value else []),
+        *([F.col("_raw").alias("raw_value")] if keep_raw_value else []),
     )
 
 

@@ -213,3 +213,12 @@ def test_decimal_money_accumulator_matches_exact_sums(spark):
     silver = silver_rows(bronze_rows(env))
     g = gold_measures(silver, time_col="kafka_timestamp", money_accumulator="decimal(18,4)").first()
     assert g.TotalRevenue == 12.9457 and g.AvgOrderValue == pytest.approx(12.9457 / 5)
+
+
+def test_quoted_infinity_is_not_an_amount(spark):
+    env = envelope(spark, ['{"TotalAmount": "Infinity", "UnitPrice": Infinity, "Tax": "NaN", "Discount": -Infinity}',
+                           '{"TotalAmount": "-INF", "ShippingCost": "+Infinity"}'])
+    rows = sorted(bronze_rows(env).collect(), key=lambda r: r.offset)
+    assert rows[0].TotalAmount is None and rows[0].UnitPrice == math.inf
+    assert math.isnan(rows[0].Tax) and rows[0].Discount == -math.inf
+    assert rows[1].TotalAmount is None and rows[1].ShippingCost is None
