@@ -65,28 +65,35 @@ def with_typing(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(text_rows: DataFrame) -> DataFrame:
-    """Rows that type cleanly, as ``source_file`` (if present) + the record."""
-    staged = with_typing(text_rows)
+def accepted_from_staged(staged: DataFrame) -> DataFrame:
+    """The cleanly typed rows of a :func:`with_typing` frame."""
+    carried = [SOURCE_FILE] if SOURCE_FILE in staged.columns else []
     return staged.filter(F.col(REASON).isNull()).select(
-        *_carried(text_rows), *[F.col(n).cast(RECORD[n].dataType) for n in RECORD_FIELDS]
+        *carried, *[F.col(n).cast(RECORD[n].dataType) for n in RECORD_FIELDS]
     )
 
 
-def rejected_records(text_rows: DataFrame) -> DataFrame:
-    """Rows that fail typing: the record fields as read, plus the reason."""
-    staged = with_typing(text_rows)
+def rejected_from_staged(staged: DataFrame) -> DataFrame:
+    """The rejected rows of a :func:`with_typing` frame, fields as read."""
+    carried = [SOURCE_FILE] if SOURCE_FILE in staged.columns else []
     typed_names = set(typed_columns())
     return staged.filter(F.col(REASON).isNotNull()).select(
-        *_carried(text_rows),
-        *[
-            F.col(f"_text_{n}").alias(n) if n in typed_names else F.col(n)
-            for n in RECORD_FIELDS
-        ],
+        *carried,
+        *[F.col(f"_text_{n}").alias(n) if n in typed_names else F.col(n) for n in RECORD_FIELDS],
         REASON,
     )
 
 
+def typed_records(text_rows: DataFrame) -> DataFrame:
+    """Rows that type cleanly, as ``source_file`` (if present) + the record."""
+    return accepted_from_staged(with_typing(text_rows))
+
+
+def rejected_records(text_rows: DataFrame) -> DataFrame:
+    """Rows that fail typing: the record fields as read, plus the reason."""
+    return rejected_from_staged(with_typing(text_rows))
+
+
 def accepted_count(text_rows: DataFrame) -> DataFrame:
     """One row: ``records``, the number of rows that type cleanly."""
     staged = with_typing(text_rows)

@@ -7,15 +7,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ingest import (
-    REASON,
     SOURCE_FILE,
     accepted_count,
+    accepted_from_staged,
     encoded_records,
     reconcile_by_file,
+    rejected_from_staged,
     rejected_records,
     rejection_reasons,
     require_record_fields,
@@ -24,7 +26,6 @@ from tallyhouse.operators.ingest import (
     with_typing,
 )
 from tallyhouse.plans.tables import ORDER_TEXT, read_table
-from tallyhouse.schemas import RECORD, RECORD_FIELDS
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.topic import DEFAULT_TOPIC, FileTopic, Topic, publish, read_topic
 from tallyhouse.functions.json_codec import encode_record
@@ -79,25 +80,26 @@ def load_and_publish(
     """Type order rows, write rejects with their reason, publish the rest.
 
     Fails before anything is written when a record field is missing from the
-    header. Accepted rows are counted while they are published, without a
-    second pass.
+    header. The input is parsed and typed once: the typed rows are kept on
+    the executors' disks while both outputs are written, then released (a
+    lost executor's part is recomputed from the input). Accepted rows are
+    counted while they are published.
     """
     require_record_fields(text_rows)
-    staged = with_typing(text_rows)
-    (
-        rejected_records(text_rows)
-        .write.mode("append")
-        .parquet(rejected_path)
-    )
-    observed = Observation("accepted")
-    accepted = staged.filter(F.col(REASON).isNull()).select(
-        *[F.col(n).cast(RECORD[n].dataType) for n in RECORD_FIELDS]
-    )
-    values = accepted.select(encode_record().alias("value")).observe(
-        observed, F.count(F.lit(1)).alias("records")
-    )
-    publish(values, topic)
-    return LoadResult(accepted=int(observed.get["records"]), rejected_path=rejected_path)
+    staged = with_typing(text_rows).persist(StorageLevel.DISK_ONLY)
+    try:
+        rejected_from_staged(staged).write.mode("append").parquet(rejected_path)
+        observed = Observation("accepted")
+        values = (
+            accepted_from_staged(staged)
+            .select(encode_record().alias("value"))
+            .observe(observed, F.count(F.lit(1)).alias("records"))
+        )
+        publish(values, topic)
+        accepted = int(observed.get["records"])
+    finally:
+        staged.unpersist()
+    return LoadResult(accepted=accepted, rejected_path=rejected_path)
 
 
 def ingest_and_publish_orders(

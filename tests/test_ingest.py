@@ -22,7 +22,7 @@ from tallyhouse.operators.ingest import (
     typed_records,
 )
 from tallyhouse.plans import ingest_jobs
-from tallyhouse.schemas import AMOUNT_FIELDS, CSV_FIELDS, RECORD_FIELDS
+from tallyhouse.schemas import AMOUNT_FIELDS, CSV_FIELDS, RECORD, RECORD_FIELDS
 
 TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in ["source_file", *CSV_FIELDS])
 
@@ -145,7 +145,7 @@ def test_encoding_keeps_nulls_order_and_specials(spark):
     row = {f: None for f in RECORD_FIELDS}
     row.update(OrderID='O"1', CustomerName="Zoë 名前\nline", Quantity=2, UnitPrice=float("nan"),
                Discount=float("inf"), Tax=-float("inf"), ShippingCost=0.1 + 0.2, TotalAmount=1e300)
-    df = spark.createDataFrame([tuple(row[f] for f in RECORD_FIELDS)], ingest_jobs.RECORD)
+    df = spark.createDataFrame([tuple(row[f] for f in RECORD_FIELDS)], RECORD)
     text = df.select(record_json().alias("v")).first().v
     parsed = json.loads(text)
     assert list(parsed) == RECORD_FIELDS
