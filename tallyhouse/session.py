@@ -24,14 +24,26 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# State store that keeps streaming state in RocksDB on local disk instead of
+# the JVM heap; worth it when Gold's dimensions have many distinct values.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tallyhouse",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
-    """Create or reuse a session with the lake's settings."""
+    """Create or reuse a session with the lake's settings.
+
+    ``rocksdb_state`` selects the RocksDB state store for streaming queries;
+    it must be chosen before a stateful query first runs on a checkpoint.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
