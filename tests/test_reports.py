@@ -144,3 +144,27 @@ def test_fitted_values_lie_on_the_line(golden_view):
     assert len(rows) == 4
     for r in rows:
         assert r.fitted_revenue == pytest.approx(120.0 - 20.0 * r.total_orders)
+
+
+def test_reports_over_all_of_gold(spark, odd):
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW minute_kpis AS SELECT * FROM '{odd}/minute_kpis.parquet'")
+    kpis = report_jobs.headline_kpis(spark, odd, n=None).first()
+    want = con.sql(
+        "SELECT CAST(SUM(TotalOrders) AS BIGINT), "
+        "SUM(TotalRevenue) FILTER (WHERE TotalRevenue <> 'NaN'::DOUBLE), "
+        "CAST(SUM(UniqueCustomers) AS BIGINT) FROM minute_kpis"
+    ).fetchall()[0]
+    assert kpis.total_orders == want[0] and kpis.unique_customers == want[2]
+    assert kpis.total_revenue == pytest.approx(want[1], rel=1e-12)
+    counts = dict(spark_rows(report_jobs.category_row_counts(spark, odd, n=None)))
+    want_counts = dict(con.sql(
+        "SELECT Category, COUNT(*) FROM minute_kpis WHERE Category IS NOT NULL GROUP BY Category").fetchall())
+    assert counts == want_counts
+
+
+def test_latest_rows_when_fewer_than_n(spark, sf0001):
+    everything = report_jobs.gold_view_rows(spark, sf0001)
+    latest = report_jobs.latest_gold(spark, sf0001, n=10**6)
+    assert latest.count() == everything.count()
+    assert multiset(spark_rows(latest)) == multiset(spark_rows(everything))
