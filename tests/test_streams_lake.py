@@ -216,3 +216,13 @@ def test_ordered_silver_sample_is_the_first_rows(spark, sf001):
     got = [(r.partition, r.offset) for r in lake_jobs.silver_sample(spark, sf001, 2020, 1, 5, order).collect()]
     assert got == want
     assert lake_jobs.silver_sample(spark, sf001, 2020, 1, 10**6).count() == month.count()
+
+
+def test_gold_plan_parses_once_and_pre_aggregates(spark, sf001):
+    gold = gold_jobs.batch_gold(spark, sf001)
+    optimized = gold._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json(") == 1
+    physical = gold._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count(OrderID" in physical and "partial_approx_count_distinct" in physical
+    assert physical.count("Exchange hashpartitioning") == 1
+    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in physical
