@@ -1,4 +1,4 @@
-"""Column expressions: typing, JSON codec, dates and money."""
+"""Column expressions: typing, JSON codec, dates, money and one-pass structs."""
 
 from tallyhouse.functions.dates import as_timestamp, calendar_parts, parse_order_date
 from tallyhouse.functions.json_codec import decode_record, encode_record, record_json, value_text
@@ -9,6 +9,7 @@ from tallyhouse.functions.money import (
     net_revenue,
     units_per_order,
 )
+from tallyhouse.functions.rows import struct_fields_once
 from tallyhouse.functions.text_typing import (
     amount_from_text,
     first_failed_field,
@@ -30,6 +31,7 @@ __all__ = [
     "parse_order_date",
     "quantity_from_text",
     "record_json",
+    "struct_fields_once",
     "typed_columns",
     "units_per_order",
     "value_text",
