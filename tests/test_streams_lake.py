@@ -226,3 +226,14 @@ def test_gold_plan_parses_once_and_pre_aggregates(spark, sf001):
     assert "partial_count(OrderID" in physical and "partial_approx_count_distinct" in physical
     assert physical.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in physical
+
+
+def test_batch_silver_write_keeps_few_files_per_month(spark, sf001):
+    folder = f"{new_work_dir(spark, 'silver-files')}/silver"
+    rows = message_jobs.silver_batch_rows(spark, sf001)
+    write_silver(rows, folder)
+    files = spark.read.parquet(folder).select(F.input_file_name().alias("f")).distinct()
+    per_month = files.select(F.regexp_extract("f", r"(Year=[^/]+/Month=[^/]+)/", 1).alias("m")).groupBy("m").count()
+    most = per_month.agg(F.max("count")).first()[0]
+    tasks = rows.rdd.getNumPartitions()
+    assert most < tasks
