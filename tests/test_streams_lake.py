@@ -237,3 +237,21 @@ def test_batch_silver_write_keeps_few_files_per_month(spark, sf001):
     most = per_month.agg(F.max("count")).first()[0]
     tasks = rows.rdd.getNumPartitions()
     assert most < tasks
+
+
+def test_progress_frame_reports_late_rows_and_state(spark):
+    from tallyhouse.streaming.monitor import progress_frame
+
+    work = new_work_dir(spark, "progress")
+    topic = FileTopic(folder=f"{work}/topic")
+    paths = LayerPaths(f"{work}/gold", f"{work}/_ck")
+    at = [dt.datetime(2026, 3, 2, 10, 0), dt.datetime(2026, 3, 2, 10, 30)]
+    _messages(spark, at).write.mode("append").parquet(topic.folder)
+    start_gold(read_topic(spark, topic), paths, available_now=True, time_col="kafka_timestamp").awaitTermination()
+    late = [dt.datetime(2026, 3, 2, 10, 5)]
+    _messages(spark, late, offset0=2).write.mode("append").parquet(topic.folder)
+    query = start_gold(read_topic(spark, topic), paths, available_now=True, time_col="kafka_timestamp")
+    query.awaitTermination()
+    rows = progress_frame(spark, query).collect()
+    assert sum(r.input_rows for r in rows) == 1
+    assert sum(r.dropped_late_rows for r in rows) == 1
