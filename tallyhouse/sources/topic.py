@@ -82,6 +82,7 @@ def kafka_write_options(topic: KafkaTopic) -> dict[str, str]:
 
 def _file_reader(spark: SparkSession, topic: FileTopic, streaming: bool):
     reader = (spark.readStream if streaming else spark.read).schema(ENVELOPE)
+    reader = reader.option("recursiveFileLookup", "true")
     if topic.file_glob:
         reader = reader.option("pathGlobFilter", topic.file_glob)
     if streaming and topic.max_files_per_trigger:
@@ -100,27 +101,52 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = True) -> Dat
     return _file_reader(spark, topic, streaming).load(topic.folder).select(*ENVELOPE.fieldNames())
 
 
-def _folder_exists(spark: SparkSession, folder: str) -> bool:
+PUBLISH_PREFIX = "publish-"
+
+
+def _publish_folders(spark: SparkSession, folder: str) -> list[str] | None:
+    """Names of the topic's publish folders; None when the topic is absent."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    if not fs.exists(path):
+        return None
+    return sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith(PUBLISH_PREFIX)
+    )
 
 
-def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
-    if not _folder_exists(spark, topic.folder):
-        return 0
-    top = read_topic(spark, topic, streaming=False).agg(F.max("offset")).first()[0]
-    return 0 if top is None else int(top) + 1
+def _next_publish(spark: SparkSession, topic: FileTopic) -> tuple[str, int]:
+    """Folder name and first offset for the next publish to a file topic.
+
+    Offsets only grow from one publish to the next, so the largest offset is
+    in the newest publish folder and only that folder is read. A topic that
+    holds only files written by other tools is read whole, once.
+    """
+    publishes = _publish_folders(spark, topic.folder)
+    if publishes is None:
+        return f"{PUBLISH_PREFIX}{0:010d}", 0
+    if publishes:
+        sequence = int(publishes[-1][len(PUBLISH_PREFIX):]) + 1
+        newest = f"{topic.folder.rstrip('/')}/{publishes[-1]}"
+        existing = spark.read.schema(ENVELOPE).parquet(newest)
+    else:
+        sequence = 0
+        existing = read_topic(spark, topic, streaming=False)
+    top = existing.agg(F.max("offset")).first()[0]
+    return f"{PUBLISH_PREFIX}{sequence:010d}", 0 if top is None else int(top) + 1
 
 
 def publish(values: DataFrame, topic: Topic) -> None:
     """Append one unkeyed message per row of ``values`` (a binary ``value``).
 
     To Kafka the broker assigns partition and offset. To envelope files each
-    task's rows go to one of the topic's partitions, and offsets continue
-    after the largest already in the folder, so (topic, partition, offset)
-    stays unique across publishes.
+    publish writes its own ``publish-<sequence>`` folder; each task's rows go
+    to one of the topic's partitions, and offsets continue after the largest
+    of the previous publish, so (topic, partition, offset) stays unique.
+    Publishes to one file topic must not run concurrently.
     """
     if isinstance(topic, KafkaTopic):
         (
@@ -130,7 +156,7 @@ def publish(values: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    base = _next_offset(spark=values.sparkSession, topic=topic)
+    folder_name, base = _next_publish(values.sparkSession, topic)
     envelope = values.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -140,4 +166,4 @@ def publish(values: DataFrame, topic: Topic) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).cast("int").alias("timestampType"),
     )
-    envelope.write.mode("append").parquet(topic.folder)
+    envelope.write.mode("errorifexists").parquet(f"{topic.folder.rstrip('/')}/{folder_name}")
