@@ -235,3 +235,24 @@ def test_rejection_reasons_match_reference_sql(spark, odd):
     con.sql(f"CREATE VIEW order_text AS SELECT * FROM '{odd}/order_text.parquet'")
     got = multiset(spark_rows(ingest_jobs.rejection_reasons_by_file(spark, odd)))
     assert got == multiset(con.sql(ingest_jobs.REJECTION_REASONS_BY_FILE_SQL).fetchall())
+
+
+def test_file_topic_publishes_into_sequenced_folders(spark, sf0001, tmp_path):
+    from tallyhouse.sources.topic import FileTopic, publish, read_topic
+
+    folder = tmp_path / "topic"
+    # Loose envelope files written by another tool before the first publish.
+    spark.read.parquet(f"{sf0001}/order_messages.parquet").write.parquet(str(folder / "loose"))
+    loose_max = spark.read.parquet(str(folder / "loose")).agg(F.max("offset")).first()[0]
+    topic = FileTopic(folder=str(folder))
+    values = ingest_jobs.encoded_order_records(spark, sf0001).select("value")
+    publish(values, topic)
+    publish(values, topic)
+    names = sorted(p.name for p in folder.iterdir() if p.name.startswith("publish-"))
+    assert names == ["publish-0000000000", "publish-0000000001"]
+    first = spark.read.parquet(str(folder / names[0]))
+    second = spark.read.parquet(str(folder / names[1]))
+    assert first.agg(F.min("offset")).first()[0] > loose_max
+    assert second.agg(F.min("offset")).first()[0] > first.agg(F.max("offset")).first()[0]
+    everything = read_topic(spark, topic, streaming=False)
+    assert everything.count() == everything.select("topic", "partition", "offset").distinct().count()
