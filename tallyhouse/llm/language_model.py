@@ -31,7 +31,7 @@ RANGE_TOKENS = 6_000_000
 RANGE_IDS = 1 << 19
 RUNS = "range int, keys binary, counts binary"
 
-_opened: dict[str, Model] = {}
+_opened: dict[str, tuple] = {}
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,14 +179,13 @@ class Model:
     word_rest: float  # share of all word pairs' kinds that the discounts free
 
     def open(self) -> Model:
-        """The task's own copy, with its files mapped; workers keep it from task to task."""
+        """Find the model's files; workers keep them mapped from task to task."""
         if self.folder not in _opened:
             _opened.clear()
-            _opened[self.folder] = self
-            self.words = SortedRanges(f"{self.folder}/words", self.word_ranges)
-            self.seen = SortedRanges(f"{self.folder}/pairs", self.pair_ranges)
-            self.stats: dict[int, np.ndarray] = {}
-        return _opened[self.folder]
+            words, pairs = (f"{self.folder}/{name}" for name in ("words", "pairs"))
+            _opened[self.folder] = SortedRanges(words, self.word_ranges), SortedRanges(pairs, self.pair_ranges), {}
+        self.words, self.seen, self.stats = _opened[self.folder]
+        return self
 
     @property
     def vocabulary(self) -> int:
