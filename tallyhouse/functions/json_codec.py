@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 from tallyhouse.schemas import AMOUNT_FIELDS, RECORD, RECORD_FIELDS
 
 _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-_JSON_SPACE = " \t\n\r"
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 # Spark's JSON writer quotes non-finite doubles; this turns the quoted word
 # back into a bare one, only for the amount keys. Inside a text value every
@@ -50,12 +49,14 @@ def value_text(value: Column) -> Column:
 
 
 def decode_record(text: Column, schema: T.StructType = RECORD) -> Column:
-    """Parse JSON text into a struct of ``schema``.
+    """Parse JSON text into a struct of ``schema``, null unless it is one well-formed object.
 
-    Anything that does not end as a JSON object (truncated text, a bare word,
-    an empty value) decodes to null fields rather than an error. The guard is
-    applied to the text, not the struct, so Catalyst can still prune the
-    parsed schema to the fields a query reads.
+    Spark's parser stops at the end of the first value, so an object followed
+    by anything else would pass. The text is therefore parsed as the first of
+    two items of an array: only one whole value leaves exactly two. Only the
+    schema's fields are converted, so a caller that needs few should name few.
     """
-    ends_as_object = F.btrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.from_json(F.when(ends_as_object, text), schema, _DECODE_OPTIONS)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _DECODE_OPTIONS)
+    # A lambda's argument is evaluated once, however often the condition names it.
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1)).isNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))

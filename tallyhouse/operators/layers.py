@@ -10,25 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import calendar_parts, parse_order_date
 from tallyhouse.functions.json_codec import decode_record, value_text
 from tallyhouse.functions.money import discount_amount, line_revenue, net_revenue
 from tallyhouse.functions.rows import struct_fields_once
-from tallyhouse.schemas import AMOUNT_FIELDS, BRONZE, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
+from tallyhouse.schemas import AMOUNT_FIELDS, BRONZE, DIMENSIONS, MESSAGE_ID, RECORD, RECORD_FIELDS, SILVER
 
 
 def _clock(clock: Column | None) -> Column:
     return F.current_timestamp() if clock is None else clock.cast("timestamp")
 
 
-def _parsed_once(text: Column) -> Column:
+def _parsed_once(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """The decoded record's fields, parsed once per message."""
-    return struct_fields_once(decode_record(text), RECORD)
+    schema = T.StructType([RECORD[name] for name in fields])
+    return struct_fields_once(decode_record(text, schema), schema)
 
 
-def _record_columns(raw: Column) -> list[Column]:
-    """The 20 record fields after parsing, with quoted infinities rejected.
+def _record_columns(raw: Column, fields: list[str] = RECORD_FIELDS) -> list[Column]:
+    """Record fields after parsing, with quoted infinities rejected.
 
     A producer writes non-finite amounts as the bare words NaN, Infinity and
     -Infinity; as a JSON string only "NaN" is accepted for an amount. Spark's
@@ -37,7 +39,7 @@ def _record_columns(raw: Column) -> list[Column]:
     and nulled when its value was quoted.
     """
     out = []
-    for name in RECORD_FIELDS:
+    for name in fields:
         column = F.col(name)
         if name in AMOUNT_FIELDS:
             quoted = raw.rlike(f'"{name}"\\s*:\\s*"')
@@ -65,13 +67,17 @@ def bronze_rows(
     """
     raw = value_text(F.col("value"))
     staged = envelope.select(
-        F.col("timestamp").alias("kafka_timestamp"), *MESSAGE_ID, raw.alias("_raw"), _parsed_once(raw)
+        F.col("timestamp").alias("kafka_timestamp"),
+        *MESSAGE_ID,
+        raw.alias("_raw"),
+        _clock(clock).alias("ingestion_timestamp"),
+        _parsed_once(raw),
     )
     return staged.select(
         "kafka_timestamp",
         *MESSAGE_ID,
         *_record_columns(F.col("_raw")),
-        _clock(clock).alias("ingestion_timestamp"),
+        "ingestion_timestamp",
         *([F.col("_raw").alias("raw_value")] if keep_raw_value else []),
     )
 
@@ -114,3 +120,28 @@ def silver_rows(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
         *[F.col(n) for n in SILVER.fieldNames() if n != "processing_timestamp"],
         _clock(clock).alias("processing_timestamp"),
     )
+
+
+# What Gold's measures read of a record.
+GOLD_FIELDS = ["OrderID", "CustomerID", *DIMENSIONS, "Quantity", "UnitPrice", "Discount", "TotalAmount"]
+
+
+def gold_input_rows(envelope: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The Silver rows of a topic with only the columns that Gold reads.
+
+    Both clock columns are ``clock``. The other record fields are not even
+    parsed, which makes this much cheaper than Gold over whole Silver rows.
+    """
+    raw = value_text(F.col("value"))
+    staged = envelope.select(
+        F.col("timestamp").alias("kafka_timestamp"),
+        *MESSAGE_ID,
+        raw.alias("_raw"),
+        _clock(clock).alias("processing_timestamp"),
+        _parsed_once(raw, GOLD_FIELDS),
+    )
+    rows = quality_filter(
+        staged.select("kafka_timestamp", *MESSAGE_ID, *_record_columns(F.col("_raw"), GOLD_FIELDS), "processing_timestamp")
+    )
+    revenue = line_revenue(F.col("Quantity"), F.col("UnitPrice"))
+    return rows.withColumn("NetRevenue", net_revenue(revenue, discount_amount(revenue, F.col("Discount"))))

@@ -1,9 +1,7 @@
 """Gold jobs: windows, the six measures, batch backfill and the Gold streams.
 
 Gold here windows on broker time (``kafka_timestamp``), so a replay gives the
-same windows and a batch backfill can be checked against the stream. The
-stream of :func:`processing_time_gold_stream` windows on processing time, the
-layer streams' default.
+same windows and a batch backfill can be checked against the stream.
 """
 
 from __future__ import annotations
@@ -12,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.gold import WATERMARK_DELAY, gold_measures, window_bounds
+from tallyhouse.operators.layers import gold_input_rows
 from tallyhouse.plans.message_jobs import silver_batch_rows
-from tallyhouse.plans.tables import order_topic
+from tallyhouse.plans.tables import order_topic, read_messages
 from tallyhouse.schemas import DIMENSIONS, GOLD, MESSAGE_ID
 from tallyhouse.session import new_work_dir
 from tallyhouse.sinks.layer_files import write_gold
@@ -32,7 +31,7 @@ def silver_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold over all Silver rows, every window included."""
-    return gold_measures(silver_batch_rows(spark, tables_dir), time_col=EVENT_TIME)
+    return gold_measures(gold_input_rows(read_messages(spark, tables_dir)), time_col=EVENT_TIME)
 
 
 def gold_group_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,20 +82,6 @@ def stateful_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(GOLD).parquet(_run_event_time_gold(spark, tables_dir))
 
 
-def processing_time_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming Gold on processing time, the layer streams' default.
-
-    In a bounded run every row shares one batch clock, so the watermark
-    cannot pass any window and nothing is emitted yet; a continuous run
-    emits each minute about ten minutes after it ends.
-    """
-    work = new_work_dir(spark, "gold-processing-time")
-    paths = LayerPaths(f"{work}/gold", f"{work}/_checkpoints/gold")
-    query = start_gold(read_topic(spark, order_topic(tables_dir)), paths, available_now=True)
-    query.awaitTermination()
-    return spark.read.schema(GOLD).parquet(paths.data)
-
-
 def stream_batch_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare streamed Gold with batch Gold on the windows the stream closed.
 
@@ -114,21 +99,29 @@ def stream_batch_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         horizon = F.lit(latest) - F.expr(f"INTERVAL {WATERMARK_DELAY}")
         batch = batch.filter(F.col("window_end") <= horizon)
+    return compare_gold(batch, streamed)
+
+
+def compare_gold(batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Count the groups of ``batch``, and those that ``streamed`` lacks, adds or measures differently.
+
+    Finite measures may differ by 1e-9 of the larger; NaN and infinities
+    only equal themselves.
+    """
     measures = ["TotalOrders", "TotalQuantity", "TotalRevenue", "TotalNetRevenue", "AvgOrderValue"]
     b = batch.select(*GROUP_KEY, *[F.col(m).alias(f"b_{m}") for m in measures], F.lit(1).alias("_b"))
     s = streamed.select(*GROUP_KEY, *[F.col(m).alias(f"s_{m}") for m in measures], F.lit(1).alias("_s"))
-    cond = [b[k].eqNullSafe(s[k]) for k in GROUP_KEY]
-    joined = b.join(s, cond, "full_outer")
+    joined = b.join(s, [b[k].eqNullSafe(s[k]) for k in GROUP_KEY], "full_outer")
 
     def differs(m: str):
         x, y = F.col(f"b_{m}").cast("double"), F.col(f"s_{m}").cast("double")
-        both_nan = F.isnan(x) & F.isnan(y)
-        close = F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y), F.lit(1e-300))
-        return ~(x.eqNullSafe(y) | both_nan | close)
+        largest = F.greatest(F.abs(x), F.abs(y))  # NaN counts as larger than any number
+        close = (largest < float("inf")) & (F.abs(x - y) <= 1e-9 * largest)
+        return ~(x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
 
     bad = F.col("_b").isNull() | F.col("_s").isNull()
     for m in measures:
-        bad = bad | F.coalesce(differs(m), F.lit(True))
+        bad = bad | differs(m)
     return joined.agg(
         F.count_if(F.col("_b").isNotNull()).alias("closed_groups"),
         F.count_if(bad).alias("mismatches"),

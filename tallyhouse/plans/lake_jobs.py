@@ -16,6 +16,7 @@ from tallyhouse.plans.tables import BRONZE_LINES, MINUTE_KPIS, read_table, table
 from tallyhouse.schemas import GOLD, GOLD_VIEW_COLUMNS, SILVER
 from tallyhouse.session import new_work_dir
 from tallyhouse.sinks.layer_files import export_csv, read_csv_export, write_silver
+from tallyhouse.sinks.silver_folder import read_silver_folder
 from tallyhouse.sources.bronze_files import parse_bronze_lines
 from tallyhouse.sources.catalog import (
     LakeNames,
@@ -31,9 +32,18 @@ DRILL_MONTH = 1
 SAMPLE_ROWS = 1000
 
 
-def read_silver_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Silver rows of a folder, columns in Silver order."""
-    return spark.read.schema(SILVER).parquet(path).select(*SILVER.fieldNames())
+def month_of(silver: DataFrame, year: int, month: int) -> DataFrame:
+    """The rows of one order year and month of any Silver table or folder; only that partition is read."""
+    return silver.filter((F.col("Year") == year) & (F.col("Month") == month))
+
+
+def sample_of(silver: DataFrame, n: int = SAMPLE_ROWS, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows for a drill-down view.
+
+    Without ``order_by`` any ``n`` rows are taken and the scan stops early;
+    with it, the first ``n`` rows in that order (a bounded top-k).
+    """
+    return (silver.orderBy(*order_by) if order_by else silver).limit(n)
 
 
 def bronze_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +84,7 @@ def silver_month(
     spark: SparkSession, tables_dir: str, year: int = DRILL_YEAR, month: int = DRILL_MONTH
 ) -> DataFrame:
     """Silver rows of one order year and month; only that partition is read."""
-    rows = silver_table_rows(spark, tables_dir)
-    return rows.filter((F.col("Year") == year) & (F.col("Month") == month))
+    return month_of(silver_table_rows(spark, tables_dir), year, month)
 
 
 def silver_sample(
@@ -86,15 +95,8 @@ def silver_sample(
     n: int = SAMPLE_ROWS,
     order_by: list[str] | None = None,
 ) -> DataFrame:
-    """Up to ``n`` rows of one Silver month for a drill-down view.
-
-    Without ``order_by`` any ``n`` rows are taken and the scan stops early;
-    with it, the first ``n`` rows in that order (a bounded top-k).
-    """
-    month_rows = silver_month(spark, tables_dir, year, month)
-    if order_by:
-        month_rows = month_rows.orderBy(*order_by)
-    return month_rows.limit(n)
+    """Up to ``n`` rows of one Silver month for a drill-down view; see :func:`sample_of`."""
+    return sample_of(silver_month(spark, tables_dir, year, month), n, order_by)
 
 
 def silver_month_export(

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.layers import bronze_rows, silver_rows
-from tallyhouse.plans.lake_jobs import read_silver_folder
 from tallyhouse.plans.tables import order_topic, read_messages
 from tallyhouse.schemas import ENVELOPE, GOLD
 from tallyhouse.session import new_work_dir
 from tallyhouse.sinks.layer_files import write_bronze, write_silver
+from tallyhouse.sinks.silver_folder import read_silver_folder
 from tallyhouse.sources.bronze_files import read_bronze
 from tallyhouse.sources.topic import read_topic
 from tallyhouse.streaming.layers import (
@@ -98,17 +98,17 @@ def _layer_counts(spark: SparkSession, lake: LakePaths) -> DataFrame:
 
 
 def incremental_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run Bronze and Silver on their periodic triggers until caught up.
+    """Run the three layers on their periodic triggers until caught up.
 
-    Both start on their 10-second triggers and are stopped once they have
-    processed everything available, which is the state a bounded
-    ``availableNow`` run also reaches in one go. One row per layer.
+    They are stopped once they have processed everything available, which is
+    the state that a bounded run also reaches. One row for Bronze and Silver.
     """
     lake = LakePaths.under(new_work_dir(spark, "incremental"))
     topic = order_topic(tables_dir)
     queries = [
         start_bronze(read_topic(spark, topic), lake.bronze),
         start_silver(read_topic(spark, topic), lake.silver),
+        start_gold(read_topic(spark, topic), lake.gold),
     ]
     try:
         for query in queries:

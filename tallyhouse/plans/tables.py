@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import ENVELOPE
-from tallyhouse.session import spread_for_cpu
 from tallyhouse.sources.topic import FileTopic
 
 ORDER_TEXT = "order_text"
@@ -25,15 +24,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw table, spread over the cores if it arrives in too few splits."""
-    return spread_for_cpu(spark.read.parquet(table_path(tables_dir, name)))
+    """A raw table with the schema of its files."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order topic's messages as a batch, with the envelope schema."""
-    return spread_for_cpu(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, ORDER_MESSAGES)))
+    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, ORDER_MESSAGES))
 
 
 def order_topic(tables_dir: str) -> FileTopic:
-    """The ``order_messages`` dataset read as the order topic."""
-    return FileTopic(folder=tables_dir.rstrip("/"), file_glob=f"{ORDER_MESSAGES}.parquet")
+    """The ``order_messages`` dataset read as the order topic.
+
+    The dataset may be one file or a folder of files. A stream accepts a
+    single file only as the match of a glob pattern, so the path is one.
+    """
+    path = table_path(tables_dir, ORDER_MESSAGES)
+    return FileTopic(folder=f"{path[:-1]}[{path[-1]}]")

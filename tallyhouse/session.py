@@ -8,10 +8,11 @@ such folder (a laptop or a test run) is a local one created and set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC clock, adaptive execution with skew
 # handling, and no web UI.
@@ -55,37 +56,20 @@ def build_session(
     return builder.getOrCreate()
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields too few splits.
+def shared_work_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    A large input arrives in many file splits and is returned unchanged; a
-    single unsplittable file would otherwise run all per-row parsing in one
-    task. Streaming DataFrames, and sessions that do not expose partition
-    counts, are returned unchanged.
+    Only a session on a ``local`` master may do without one: it gets a new
+    folder on this machine. On a cluster every executor would write to its own
+    disk there, so a missing setting is an error.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
-def shared_work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a local one only if none is set."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        return (configured or tempfile.mkdtemp(prefix="tallyhouse-")).rstrip("/")
-    root = sc.getCheckpointDir()
-    if not root:
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

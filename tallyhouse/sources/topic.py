@@ -26,15 +26,13 @@ DEFAULT_TOPIC = "retail-orders"
 class FileTopic:
     """Envelope Parquet files in ``folder`` standing in for a topic.
 
-    ``file_glob`` limits the read to matching file names, so a topic can
-    share a folder with other tables. ``max_files_per_trigger`` cuts a
-    backlog into several micro-batches.
+    ``folder`` may be a glob pattern for reading. ``max_files_per_trigger``
+    cuts a backlog into several micro-batches.
     """
 
     folder: str
     name: str = DEFAULT_TOPIC
     partitions: int = 3
-    file_glob: str | None = None
     max_files_per_trigger: int | None = None
 
 
@@ -83,8 +81,6 @@ def kafka_write_options(topic: KafkaTopic) -> dict[str, str]:
 def _file_reader(spark: SparkSession, topic: FileTopic, streaming: bool):
     reader = (spark.readStream if streaming else spark.read).schema(ENVELOPE)
     reader = reader.option("recursiveFileLookup", "true")
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
     if streaming and topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
     return reader.format("parquet")

@@ -13,20 +13,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.gold import WATERMARK_DELAY, WINDOW, gold_measures
-from tallyhouse.operators.layers import bronze_rows, silver_rows
-from tallyhouse.schemas import DIMENSIONS, MESSAGE_ID, SILVER_PARTITIONS
+from tallyhouse.operators.layers import bronze_rows, gold_input_rows, silver_rows
+from tallyhouse.schemas import DIMENSIONS, SILVER_PARTITIONS
 from tallyhouse.sinks.layer_files import BRONZE_WRITE_OPTIONS
 from tallyhouse.sources.topic import Topic, read_topic
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "10 seconds"
 GOLD_TRIGGER = "30 seconds"
-SILVER_FILES_PER_MONTH = 4
 
 
 @dataclass(frozen=True)
@@ -89,22 +88,16 @@ def start_silver(
     available_now: bool = False,
     interval: str = SILVER_TRIGGER,
     name: str | None = None,
-    files_per_month: int | None = SILVER_FILES_PER_MONTH,
 ) -> StreamingQuery:
     """Append Silver rows of a message stream as Parquet by Year and Month.
 
-    Each micro-batch is shuffled on Year, Month and a hash of the message id
-    cut into ``files_per_month`` buckets, so a batch writes at most that many
-    files per month instead of one per task per month, and a month holding
-    most of a batch is still spread over several tasks. ``None`` skips the
-    shuffle.
+    Each micro-batch is rebalanced on Year and Month: small months share a
+    task and give one file each, and a month that holds most of a batch is
+    spread over as many tasks as its size asks for.
     """
-    rows = silver_rows(bronze_rows(messages))
-    if files_per_month:
-        bucket = F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(files_per_month))
-        rows = rows.repartition(*[F.col(c) for c in SILVER_PARTITIONS], bucket)
     writer = (
-        rows
+        silver_rows(bronze_rows(messages))
+        .hint("rebalance", *SILVER_PARTITIONS)
         .writeStream.format("parquet")
         .partitionBy(*SILVER_PARTITIONS)
         .outputMode("append")
@@ -121,15 +114,16 @@ def gold_stream_rows(
     duration: str = WINDOW,
     watermark_delay: str = WATERMARK_DELAY,
     dimensions: Sequence[str] = DIMENSIONS,
+    clock: Column | None = None,
 ) -> DataFrame:
     """Watermarked Gold aggregate of a message stream.
 
-    ``processing_timestamp`` windows by when the batch ran; pass
-    ``kafka_timestamp`` to window by broker time, which makes replays give
-    the same windows and lets late rows be dropped.
+    ``processing_timestamp`` windows by when the batch ran, or by ``clock``, a
+    column of the messages; pass ``kafka_timestamp`` to window by broker time,
+    which makes replays give the same windows and lets late rows be dropped.
     """
     return gold_measures(
-        silver_rows(bronze_rows(messages)),
+        gold_input_rows(messages, clock),
         time_col=time_col,
         duration=duration,
         watermark_delay=watermark_delay,
@@ -145,10 +139,11 @@ def start_gold(
     time_col: str = "processing_timestamp",
     watermark_delay: str = WATERMARK_DELAY,
     name: str | None = None,
+    clock: Column | None = None,
 ) -> StreamingQuery:
     """Append closed Gold windows as unpartitioned Parquet."""
     writer = (
-        gold_stream_rows(messages, time_col=time_col, watermark_delay=watermark_delay)
+        gold_stream_rows(messages, time_col=time_col, watermark_delay=watermark_delay, clock=clock)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
@@ -162,27 +157,21 @@ class StreamFailure(RuntimeError):
     """A layer query failed; the other layers were stopped."""
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait on whichever query ends first; on a failure stop the rest and raise.
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait for the given queries; if one fails, stop the others and raise.
 
     Returns when every query has ended cleanly, which only bounded runs do.
+    Other queries of the session play no part.
     """
     pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        still = []
-        for q in pending:
-            if q.isActive:
-                still.append(q)
-                continue
-            error = q.exception()
-            if error is not None:
-                for other in queries:
-                    if other.isActive:
-                        other.stop()
-                raise StreamFailure(f"stream {q.name or q.id} failed: {error}") from None
-        pending = still
+    try:
+        while pending:
+            pending = [q for q in pending if not q.awaitTermination(poll_seconds)]
+    except StreamingQueryException as error:
+        raise StreamFailure(f"a layer stream failed: {error}") from error
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def run_medallion(
@@ -208,5 +197,5 @@ def run_medallion(
         for q in queries:
             q.stop()
         raise
-    await_all(spark, queries)
+    await_all(queries)
     return queries

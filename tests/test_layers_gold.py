@@ -15,6 +15,8 @@ from tallyhouse.operators.gold import gold_measures, window_bounds
 from tallyhouse.operators.layers import bronze_rows, enriched_rows, quality_filter, silver_rows
 from tallyhouse.plans import gold_jobs, message_jobs
 from tallyhouse.schemas import BRONZE, ENVELOPE, GOLD, RECORD_FIELDS, SILVER
+from tallyhouse.sinks.layer_files import write_bronze
+from tallyhouse.sources.bronze_files import read_bronze
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 5)
 
@@ -222,3 +224,25 @@ def test_quoted_infinity_is_not_an_amount(spark):
     assert rows[0].TotalAmount is None and rows[0].UnitPrice == math.inf
     assert math.isnan(rows[0].Tax) and rows[0].Discount == -math.inf
     assert rows[1].TotalAmount is None and rows[1].ShippingCost is None
+
+
+NOT_ONE_OBJECT = ['{"OrderID":"A"} {"OrderID":"B"}', '{"OrderID":"A"},{"OrderID":"B"}', '{"OrderID":"A"}}', '{"OrderID":"A"} x',
+                  "{'OrderID':'A'}", '{"OrderID":"A"', '[{"OrderID":"A"}]', '"A"', "7", "null", "", " ", '{"OrderID":"A"}] [{"OrderID":"B"}']
+
+
+def test_only_one_whole_object_is_a_record(spark, tmp_path):
+    good = [' {"OrderID":"A","Quantity":"3","Tax":1}\t', '{"OrderID":"A","Quantity":2.5,"Tax":1,"Other":[{}]}']
+    rows = sorted(bronze_rows(envelope(spark, [*NOT_ONE_OBJECT, *good])).collect(), key=lambda r: r.offset)
+    assert all(r[name] is None for r in rows[: len(NOT_ONE_OBJECT)] for name in RECORD_FIELDS)
+    assert [(r.OrderID, r.Quantity, r.Tax) for r in rows[len(NOT_ONE_OBJECT) :]] == [("A", None, 1.0)] * 2
+    (tmp_path / "lines.json").write_text("\n".join([*NOT_ONE_OBJECT, *good]) + "\n")
+    read = read_bronze(spark, str(tmp_path)).collect()
+    assert sorted(str(r.OrderID) for r in read) == ["A", "A"] + ["None"] * len(NOT_ONE_OBJECT)
+
+
+def test_bronze_returns_the_raw_text(spark, tmp_path):
+    texts = ["{bad", "", None, ' {"OrderID": "\\u00e9"}\n', '{"Tax": 1}']
+    write_bronze(bronze_rows(envelope(spark, texts), keep_raw_value=True), str(tmp_path / "bronze"))
+    rows = read_bronze(spark, str(tmp_path / "bronze"), with_raw_value=True).collect()
+    assert [r.raw_value for r in sorted(rows, key=lambda r: r.offset)] == texts
+    assert "raw_value" not in read_bronze(spark, str(tmp_path / "bronze")).columns

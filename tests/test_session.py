@@ -1,32 +1,36 @@
-"""Session helpers: spreading under-split scans and the shared work folder."""
+"""The shared work folder."""
 
 from __future__ import annotations
 
-from tallyhouse.schemas import ENVELOPE
-from tallyhouse.session import new_work_dir, shared_work_root, spread_for_cpu
+from types import SimpleNamespace
 
+import pytest
 
-def test_under_split_scan_is_spread(spark, sf0001):
-    scan = spark.read.parquet(f"{sf0001}/order_messages.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert scan.rdd.getNumPartitions() < cores
-    spread = spread_for_cpu(scan)
-    assert spread.rdd.getNumPartitions() == cores
-    assert spread.count() == scan.count()
-
-
-def test_well_split_input_is_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_for_cpu(wide) is wide
-
-
-def test_streams_are_left_alone(spark, sf0001):
-    stream = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", "order_messages.parquet").parquet(sf0001)
-    assert spread_for_cpu(stream) is stream
+from tallyhouse.session import new_work_dir, shared_work_root
 
 
 def test_work_dirs_are_fresh_and_under_the_shared_root(spark):
     root = shared_work_root(spark)
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
+
+
+def _session(master: str, configured: str | None):
+    """A stand-in for a session on a cluster, made up for the test."""
+    found = []
+    return SimpleNamespace(
+        sparkContext=SimpleNamespace(
+            master=master,
+            getCheckpointDir=lambda: found[-1] if found else None,
+            setCheckpointDir=found.append,
+            getConf=lambda: SimpleNamespace(get=lambda key, default: configured),
+        )
+    )
+
+
+def test_only_a_local_master_may_lack_a_shared_folder():
+    for master in ("yarn", "spark://host:7077", "local-cluster[3,2,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_work_root(_session(master, None))
+        assert shared_work_root(_session(master, "hdfs://lake/work/")) == "hdfs://lake/work"
+    assert "tallyhouse-" in shared_work_root(_session("local[4]", None))

@@ -6,8 +6,9 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from conftest import multiset, spark_rows
 from tallyhouse.operators.layers import bronze_rows, silver_rows
@@ -18,7 +19,7 @@ from tallyhouse.sinks.layer_files import export_csv, read_csv_export, write_silv
 from tallyhouse.sources.catalog import LakeNames, register_lake
 from tallyhouse.sources.order_csv import read_order_csv
 from tallyhouse.sources.topic import FileTopic, KafkaTopic, kafka_read_options, kafka_write_options, read_topic
-from tallyhouse.streaming.layers import LakePaths, LayerPaths, StreamFailure, run_medallion, start_gold
+from tallyhouse.streaming.layers import LakePaths, LayerPaths, StreamFailure, await_all, start_gold
 
 
 def _messages(spark, times, offset0=0):
@@ -76,20 +77,67 @@ def test_stream_agrees_with_batch_on_closed_windows(spark, odd):
     assert r.closed_groups > 0 and r.mismatches == 0
 
 
-def test_medallion_counts_and_failure(spark, sf0001, tmp_path):
+def test_medallion_counts(spark, sf0001):
     counts = dict(spark_rows(stream_jobs.medallion_run_counts(spark, sf0001)))
     assert counts["bronze"] == message_jobs.read_messages(spark, sf0001).count()
     assert counts["silver"] == message_jobs.silver_batch_rows(spark, sf0001).count()
-    blocker = tmp_path / "not-a-folder"
-    blocker.write_text("x")
-    good = LakePaths.under(str(tmp_path / "lake"))
-    broken = LakePaths(good.bronze, LayerPaths(f"{blocker}/silver", good.silver.checkpoint), good.gold)
-    from tallyhouse.plans.tables import order_topic
 
-    with pytest.raises(Exception):
-        run_medallion(spark, order_topic(sf0001), broken, available_now=True)
-    assert not any(q.isActive for q in spark.streams.active)
-    assert StreamFailure.__mro__[1] is RuntimeError
+
+def _start(rows, work, name, **trigger):
+    return rows.writeStream.format("parquet").option("checkpointLocation", f"{work}/{name}-ck").trigger(**trigger).start(f"{work}/{name}")
+
+
+def test_a_failed_stream_stops_the_others(spark):
+    work = new_work_dir(spark, "failure")
+    topic = FileTopic(folder=f"{work}/topic")
+    _messages(spark, [dt.datetime(2026, 3, 2, 10, 0, s) for s in range(9)]).write.parquet(topic.folder)
+    stream = read_topic(spark, topic)
+    broken = stream.select(F.when(F.col("offset") > 5, F.raise_error(F.lit("made up"))).otherwise("x").alias("x"))
+    earlier = _start(broken, work, "earlier", availableNow=True)
+    with pytest.raises(StreamingQueryException):
+        earlier.awaitTermination()
+
+    await_all([_start(stream, work, "bounded", availableNow=True)])
+    assert spark.read.parquet(f"{work}/bounded").count() == 9
+
+    healthy = _start(stream, work, "healthy", processingTime="1 second")
+    with pytest.raises(StreamFailure, match="made up"):
+        await_all([healthy, _start(broken, work, "broken", processingTime="1 second")])
+    assert not healthy.isActive and healthy.exception() is None
+
+
+def test_topic_of_several_files_is_read_whole(spark, odd):
+    tables = new_work_dir(spark, "tables")
+    message_jobs.read_messages(spark, odd).repartition(3).write.parquet(f"{tables}/order_messages.parquet")
+    want = multiset(spark_rows(message_jobs.read_messages(spark, odd).select("partition", "offset")))
+    for folder in (odd, tables):
+        assert multiset(spark_rows(stream_jobs.topic_stream_rows(spark, folder).select("partition", "offset"))) == want
+    assert dict(spark_rows(stream_jobs.medallion_run_counts(spark, tables))) == dict(
+        spark_rows(stream_jobs.incremental_layer_counts(spark, odd)))
+
+
+def test_stream_check_sees_numbers_that_are_none(spark):
+    at = dt.datetime(2026, 3, 2, 10)
+    row = (at, at, "Books", None, "Card", 1, 1, 5.0, None, 5.0, 1)
+    for value, mismatches in ((5.0, 0), (5.0 + 1e-9, 0), (5.001, 1), (float("nan"), 1), (float("inf"), 1), (None, 1)):
+        other = (*row[:7], value, *row[8:])
+        found = gold_jobs.compare_gold(spark.createDataFrame([row], GOLD), spark.createDataFrame([other], GOLD)).first()
+        assert tuple(found) == (1, mismatches), value
+        same = gold_jobs.compare_gold(spark.createDataFrame([other], GOLD), spark.createDataFrame([other], GOLD)).first()
+        assert tuple(same) == (1, 0)
+
+
+def test_gold_on_a_clock_of_the_messages(spark):
+    work = new_work_dir(spark, "clock")
+    paths = LayerPaths(f"{work}/gold", f"{work}/_ck")
+    schema = StructType([*ENVELOPE.fields, StructField("clock", TimestampType())])
+    for part, clock in enumerate([dt.datetime(2026, 3, 2, 10, 0), dt.datetime(2026, 3, 2, 10, 20), dt.datetime(2026, 3, 2, 10, 40)]):
+        rows = _messages(spark, [dt.datetime(2026, 3, 1)] * (part + 2), part * 10).withColumn("clock", F.lit(clock))
+        rows.write.mode("append").parquet(f"{work}/topic")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/topic")
+        start_gold(stream, paths, available_now=True, clock=F.col("clock")).awaitTermination()
+    got = sorted((r.window_start, r.TotalOrders) for r in spark.read.schema(GOLD).parquet(paths.data).collect())
+    assert got == [(dt.datetime(2026, 3, 2, 10, 0), 2), (dt.datetime(2026, 3, 2, 10, 20), 3)]
 
 
 def test_kafka_options(spark):
@@ -222,6 +270,7 @@ def test_gold_plan_parses_once_and_pre_aggregates(spark, sf001):
     gold = gold_jobs.batch_gold(spark, sf001)
     optimized = gold._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json(") == 1
+    assert "UnitPrice" in optimized and "CustomerName" not in optimized and "SellerID" not in optimized
     physical = gold._jdf.queryExecution().executedPlan().toString()
     assert "partial_count(OrderID" in physical and "partial_approx_count_distinct" in physical
     assert physical.count("Exchange hashpartitioning") == 1
@@ -230,13 +279,11 @@ def test_gold_plan_parses_once_and_pre_aggregates(spark, sf001):
 
 def test_batch_silver_write_keeps_few_files_per_month(spark, sf001):
     folder = f"{new_work_dir(spark, 'silver-files')}/silver"
-    rows = message_jobs.silver_batch_rows(spark, sf001)
-    write_silver(rows, folder)
+    write_silver(message_jobs.silver_batch_rows(spark, sf001).repartition(6), folder)
     files = spark.read.parquet(folder).select(F.input_file_name().alias("f")).distinct()
     per_month = files.select(F.regexp_extract("f", r"(Year=[^/]+/Month=[^/]+)/", 1).alias("m")).groupBy("m").count()
     most = per_month.agg(F.max("count")).first()[0]
-    tasks = rows.rdd.getNumPartitions()
-    assert most < tasks
+    assert most == 1
 
 
 def test_progress_frame_reports_late_rows_and_state(spark):
@@ -248,10 +295,10 @@ def test_progress_frame_reports_late_rows_and_state(spark):
     at = [dt.datetime(2026, 3, 2, 10, 0), dt.datetime(2026, 3, 2, 10, 30)]
     _messages(spark, at).write.mode("append").parquet(topic.folder)
     start_gold(read_topic(spark, topic), paths, available_now=True, time_col="kafka_timestamp").awaitTermination()
-    late = [dt.datetime(2026, 3, 2, 10, 5)]
-    _messages(spark, late, offset0=2).write.mode("append").parquet(topic.folder)
+    late = [dt.datetime(2026, 3, 2, 10, 5, s) for s in range(8)]
+    _messages(spark, late, offset0=2).coalesce(1).write.mode("append").parquet(topic.folder)
     query = start_gold(read_topic(spark, topic), paths, available_now=True, time_col="kafka_timestamp")
     query.awaitTermination()
     rows = progress_frame(spark, query).collect()
-    assert sum(r.input_rows for r in rows) == 1
-    assert sum(r.dropped_late_rows for r in rows) == 1
+    assert sum(r.input_rows for r in rows) == 8
+    assert sum(r.dropped_late_groups for r in rows) == 1  # all eight are in one group of one task
