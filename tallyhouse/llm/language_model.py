@@ -27,7 +27,7 @@ from tallyhouse.session import new_work_dir
 
 END = np.uint64(0x454E44)  # the token after a text's last word; no word hashes to it but by chance
 RUN_TOKENS = 1_500_000
-RANGE_TOKENS = 6_000_000
+RANGE_TOKENS = 2_000_000
 RANGE_IDS = 1 << 19
 RUNS = "range int, keys binary, counts binary"
 
@@ -68,7 +68,7 @@ def run_batch(keys: np.ndarray, counts: np.ndarray, within: np.ndarray) -> pa.Re
 
 
 def merged_ranges(runs: DataFrame, ranges: int, finish: Callable, schema: str, columns: int = 1) -> DataFrame:
-    """Sum the runs of each range and hand the result to ``finish(range, keys, counts)``, which yields batches."""
+    """Sum the runs of each range in a task of its own and hand the result to ``finish(range, keys, counts)``, which yields batches."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, keys, counts, size = None, [], [], 0
@@ -87,7 +87,7 @@ def merged_ranges(runs: DataFrame, ranges: int, finish: Callable, schema: str, c
         if keys:
             yield from finish(now, *summed(np.concatenate(keys), np.concatenate(counts)))
 
-    return runs.repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(merge, schema)
+    return runs.repartitionById(ranges, "range").mapInArrow(merge, schema)
 
 
 def _runs_of(texts: Iterator[pa.RecordBatch], keys_of: Callable, ranges: int) -> Iterator[pa.RecordBatch]:
