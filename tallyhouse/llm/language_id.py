@@ -190,13 +190,14 @@ def _smooth(counts: pd.DataFrame, languages: list[str]) -> tuple[list[GramTable]
     return grams, rests
 
 
-def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 1500) -> LanguageModels:
+def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 1500, slack: float = 1.5) -> LanguageModels:
     """Learn the languages that occur in ``lang_col``.
 
     At most ``per_language`` documents of each language are used, picked by a
     hash of their ids; four in five make the model, the rest set its limits. A
     text is rejected if it is stranger than all of those in its language, and
-    nearer to a foreign text than to a usual one. Documents without a language
+    ``slack`` times as strange as most texts of the other languages, so related
+    styles and languages stay and other scripts go. Documents without a language
     or a text are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
@@ -223,7 +224,7 @@ def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
             others = held[(held.lang != language) & (held["size"] > 0)]
             foreign = np.median(np.stack(others.entropy)[:, k]) - models.usual[k] if len(others) else 3.0
             own = strangeness(entropy[:, k] - models.usual[k], mine["size"].to_numpy())
-            models.limit[k] = max(own.max(), foreign / 2)
+            models.limit[k] = max(own.max(), slack * foreign)
             fits.append((entropy, np.full(len(mine), k)))
     if fits:
         models.sharpness = _sharpness(np.concatenate([x for x, _ in fits]), np.concatenate([y for _, y in fits]))

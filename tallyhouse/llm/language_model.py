@@ -81,7 +81,7 @@ def merged_ranges(runs: DataFrame, ranges: int, finish: Callable, schema: str, c
                 keys.append(np.frombuffer(k, np.uint64))
                 counts.append(np.frombuffer(c, np.int32 if columns > 1 else np.uint32).reshape(-1, columns).astype(np.int64))
                 size += len(keys[-1])
-                if size > 2 * len(keys[0]) + RUN_TOKENS:  # keep what is held near the size of the result
+                if size > 2 * len(keys[0]) + RUN_TOKENS // columns:  # keep what is held near the size of the result
                     k, c = summed(np.concatenate(keys), np.concatenate(counts))
                     keys, counts, size = [k], [c], len(k)
         if keys:
