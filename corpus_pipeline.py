@@ -43,9 +43,13 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the documents to shards of near equal bytes, adding ``shard`` and the ``place`` in it."""
+    """Deal the documents to shards of near equal bytes.
+
+    Adds ``shard`` and the ``place`` in it, which replace columns of those names.
+    """
     dealt = shard_documents(docs, jobs.SHARDS, new_work_dir(spark, "slot-map"))
-    return dealt.select("doc.*", "shard", "place")
+    kept = [dealt["doc"][name].alias(name) for name in docs.columns if name.lower() not in ("shard", "place")]
+    return dealt.select(*kept, "shard", "place")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
