@@ -1,9 +1,11 @@
 """Text quality by compression.
 
 Two zstandard dictionaries are built, one from text labelled good and one from
-text labelled bad. Text compresses better with the dictionary it resembles; the
-difference of the two compressed sizes, as a share of their sum, becomes a score
-by a logistic curve fitted to labelled documents that are in neither dictionary.
+text labelled bad. Text compresses better with the dictionary it resembles, and
+the difference of the two compressed sizes, as a share of their sum, tells how
+good it is. How far the text shrinks at all is weighed beside it, since endless
+repetition resembles neither dictionary. A logistic curve, fitted to labelled
+documents that are in neither, turns both into a score.
 """
 
 from __future__ import annotations
@@ -30,41 +32,42 @@ class QualityModel:
     """Dictionaries of bad and good text, and the curve that turns differences into scores."""
 
     dictionaries: list[bytes]
-    slope: float = 0.0
+    slopes: tuple[float, ...] = (0.0, 0.0)
     offset: float = 0.0
     level: int = 3
 
-    def differences(self, texts: list[str]) -> np.ndarray:
-        """How much smaller each text gets with the good dictionary than with the bad one.
+    def measures(self, texts: list[str]) -> np.ndarray:
+        """For each text, how much smaller the good dictionary makes it than the bad one, and how small.
 
-        Blocks are compressed one by one, or a long text would be its own dictionary.
+        The first counts less for short texts, where it is mostly chance. Blocks are compressed one by one, or a long text would be its own dictionary.
         """
         packers = []
         for data in self.dictionaries:
             dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_AUTO)
             dictionary.precompute_compress(self.level)
             packers.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False))
-        sizes = np.zeros((len(texts), 2))
+        sizes = np.zeros((len(texts), 3))
         for row, text in enumerate(texts):
             for block in blocks_of(text):
-                for k, packer in enumerate(packers):
-                    sizes[row, k] += len(packer.compress(block))
-        return (sizes[:, 0] - sizes[:, 1]) / np.maximum(sizes.sum(axis=1), 1)
+                sizes[row] += *(len(packer.compress(block)) for packer in packers), len(block)
+        bad, good, plain = np.maximum(sizes, 1).T
+        return np.stack([(bad - good) / (bad + good) * np.sqrt(plain / (plain + 200)), np.log(good / plain)], axis=1)
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.differences(texts) + self.offset)))
+        return 1 / (1 + np.exp(-(self.measures(texts) @ np.array(self.slopes) + self.offset)))
 
 
-def fit_curve(x: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one feature, by Newton's method."""
-    scale = x.std() or 1.0
-    features = np.stack([x / scale, np.ones(len(x))], axis=1)
-    weights = np.zeros(2)
+def fit_curve(x: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[tuple[float, ...], float]:
+    """Slopes and offset of a logistic regression on the columns of ``x``, by Newton's method."""
+    middle, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
+    features = np.concatenate([(x - middle) / scale, np.ones((len(x), 1))], axis=1)
+    weights = np.zeros(features.shape[1])
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-features @ weights))
         slope = features.T @ (good - chance) - 1e-3 * weights
-        weights += np.linalg.solve((features.T * (chance * (1 - chance))) @ features + 1e-3 * np.eye(2), slope)
-    return weights[0] / scale, weights[1]
+        weights += np.linalg.solve((features.T * (chance * (1 - chance))) @ features + 1e-3 * np.eye(len(weights)), slope)
+    slopes = weights[:-1] / scale
+    return tuple(map(float, slopes)), float(weights[-1] - slopes @ middle)
 
 
 def train_quality(
@@ -92,7 +95,7 @@ def train_quality(
     model = QualityModel([build_dictionary(learned[learned.good == k].text.tolist()) for k in (0, 1)])
     good = held.good.to_numpy()
     if 0 < good.sum() < len(good):
-        model.slope, model.offset = fit_curve(model.differences(held.text.tolist()), good)
+        model.slopes, model.offset = fit_curve(model.measures(held.text.tolist()), good)
     return model
 
 
@@ -109,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     """Score every whole text from 0 to 1; higher means likelier good.
 
     Returns the rows of ``docs`` as a struct ``doc`` with ``score``. An empty
-    text or a null has no difference in size and gets the curve's middle.
+    text or a null shrinks not at all and shows no difference.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -43,8 +43,8 @@ def test_quality_of_held_out_documents(spark, data_root):
     model = train_quality(docs.where(~held), labels)
     got = score_quality(docs.where(held), model).select("doc.doc_id", "score").join(labels, "doc_id").toPandas()
     good, bad = got.score[got.quality == 1].to_numpy(), got.score[got.quality == 0].to_numpy()
-    assert (good[:, None] > bad[None, :]).mean() > 0.9
-    assert np.mean((got.score >= 0.3) == (got.quality == 1)) > 0.9
+    assert (good[:, None] > bad[None, :]).mean() > 0.98
+    assert (bad < 0.3).mean() > 0.9 and (good < 0.3).mean() < 0.02
 
 
 def test_quality_of_odd_texts_and_without_labels(spark):
@@ -58,5 +58,6 @@ def test_quality_of_odd_texts_and_without_labels(spark):
 def test_curve_fits_known_chances():
     rng = np.random.default_rng(4)
     x = rng.normal(0, 0.01, 20_000)
-    slope, offset = fit_curve(x, rng.random(20_000) < 1 / (1 + np.exp(-(150 * x + 1))))
-    assert abs(slope - 150) < 10 and abs(offset - 1) < 0.1
+    other = rng.normal(5, 1, 20_000)
+    slopes, offset = fit_curve(np.stack([x, other], axis=1), rng.random(20_000) < 1 / (1 + np.exp(-(150 * x - other + 6))))
+    assert abs(slopes[0] - 150) < 10 and abs(slopes[1] + 1) < 0.1 and abs(offset - 6) < 0.5
