@@ -10,9 +10,11 @@ and a scan that skips blocks by their place.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,17 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 
 BLOCKS = "part int, block int, first long, ids long, bits int, doc_ids array<long>, ends array<long>, packed binary"
 
-_workers: dict = {}
-
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as one string of bits, the highest bit of each first."""
-    shifts = np.arange(bits - 1, -1, -1, dtype=np.uint32)
-    return np.packbits(((ids.astype(np.uint32)[:, None] >> shifts) & 1).astype(np.uint8)).tobytes()
+    flags = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    return np.packbits(flags[:, 32 - bits :]).tobytes()
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
@@ -49,7 +49,10 @@ class PieceEncoder:
     """Encodes texts as a tokenizer does, asking it once for each different piece.
 
     The tokenizer must treat spaces and line feeds as mere separators: it
-    drops them, and no token or rule reaches across one.
+    drops them, and no token or rule reaches across one. If its tokens also
+    mark the ends of words, it reads upper case as lower case and sets words
+    apart from a full stop or comma, plain words are looked up without either
+    and encoded together, which saves most of the work.
     """
 
     def __init__(self, definition: str):
@@ -58,16 +61,57 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix and self._ids("Word.") == self._ids("word") + self._ids("."):
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = list({piece for own in pieces for piece in own if piece not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
+            self.known, self.older = {}, self.known
+        new = [piece for piece in set().union(*pieces) if piece not in self.known]
+        if new:
+            self._learn(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in pieces]
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        word, end = (piece[:-1], piece[-1:]) if piece[-1:] in (".", ",") else (piece, "")
+        if word.isascii() and word.isalpha() and self.ends.any():
+            return (word.lower(), end) if end else (word.lower(),)
+        return (piece,)
+
+    def _learn(self, pieces: list[str]) -> None:
+        parts = {}
+        for piece in pieces:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            else:
+                parts[piece] = self._parts(piece)
+        missing = {part for own in parts.values() for part in own if part not in self.known}
+        plain = [part for part in missing if part.isascii() and part.isalpha() and part.islower()] if self.ends.any() else []
+        if plain:
+            ids = np.array(self._ids(" ".join(plain)), np.uint32)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(plain):
+                self.known.update((word, ids[i:j].tobytes()) for word, i, j in zip(plain, [0, *ends[:-1]], ends, strict=True))
+                missing.difference_update(plain)
+        others = list(missing)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, np.uint32).tobytes()
+        for piece, own in parts.items():
+            self.known[piece] = b"".join(map(self.known.__getitem__, own))
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> PieceEncoder:
+    """The process's encoder, which keeps what it has learned from task to task."""
+    return PieceEncoder(definition)
+
 
 def write_token_blocks(
     docs: DataFrame,
@@ -90,8 +134,7 @@ def write_token_blocks(
     end = np.array([end_id], np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if _workers.get("of") != definition.value:
-            _workers.update(of=definition.value, encoder=PieceEncoder(definition.value))
+        encoder = encoder_of(definition.value)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         parts: list[np.ndarray] = []
@@ -104,9 +147,9 @@ def write_token_blocks(
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for row in range(0, batch.num_rows, 64):
-                piece = batch.slice(row, 64)
-                encoded = _workers["encoder"].encode([x or "" for x in piece.column(1).to_pylist()])
+            for row in range(0, batch.num_rows, 500):
+                piece = batch.slice(row, 500)
+                encoded = encoder.encode([x or "" for x in piece.column(1).to_pylist()])
                 for doc_id, ids in zip(piece.column(0).to_pylist(), encoded, strict=True):
                     doc_ids.append(doc_id)
                     parts.append(np.concatenate([ids, end]))
