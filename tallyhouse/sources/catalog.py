@@ -48,11 +48,13 @@ def register_bronze_table(spark: SparkSession, qualified: str, path: str) -> Non
     """External JSON table over the Bronze folder, if not there yet.
 
     Timestamps parse as ISO-8601 with any fraction, so lines written with
-    milliseconds and with microseconds both read back.
+    milliseconds and with microseconds both read back. The table reads with
+    Spark's JSON reader, which ignores what follows an object on its line;
+    ``read_bronze`` is strict.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl_columns(BRONZE)}) USING json "
-        f"LOCATION {_quote(path)}"
+        f"OPTIONS ('allowSingleQuotes' 'false') LOCATION {_quote(path)}"
     )
 
 
