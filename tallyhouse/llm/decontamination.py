@@ -123,12 +123,15 @@ def proximity_matches(index: DataFrame, terms: DataFrame, span: int = 26) -> Dat
     items = words.join(counts, "term", "left").groupBy("item", "item_id").agg(
         F.min(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "term")).alias("rarest"), F.count("*").alias("words")
     )
-    # Only documents near the item's rarest word can match.
+    # Only stretches around the item's rarest word can match.
+    stretch = F.floor(F.col("pos") / span)
     anchors = index.join(items.select("item", "item_id", "words", F.col("rarest.term").alias("term")), "term").select(
-        doc, "item", "item_id", "words", F.col("pos").alias("anchor")
+        doc, "item", "item_id", "words", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
+    ).distinct()
+    around = anchors.join(words.drop("item_id"), "item").join(
+        index.select(doc, "term", "pos", stretch.alias("stretch")), ["doc", "term", "stretch"]
     )
-    around = anchors.join(words.drop("item_id"), "item").join(index.select(doc, "term", "pos"), ["doc", "term"])
-    around = around.where(F.abs(F.col("pos") - F.col("anchor")) < span).select("doc", "item", "item_id", "words", "term", "pos").distinct()
+    around = around.select("doc", "item", "item_id", "words", "term", "pos").distinct()
     ahead = Window.partitionBy("doc", "item").orderBy("pos").rangeBetween(0, span - 1)
     held = around.withColumn("held", F.size(F.collect_set("term").over(ahead)))
     return held.where("held = words").select("doc", "item_id", "pos")
