@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     null end are left out.
     """
     links = saved(_directed(links.select("a", "b")), "links")
-    shape = None
+    shape = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "links",
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(links)
         if now == shape:
             return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
@@ -46,6 +46,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         shape = now
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """What tells whether a step has changed the links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def _directed(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     return (
