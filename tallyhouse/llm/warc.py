@@ -218,4 +218,5 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # The rows are tiny but stand for much work, so each range is a task; a fixed number keeps them apart.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORDS)
