@@ -5,48 +5,51 @@ Each source's documents come in blocks. Of a source with weight w, block j
 Taking the released block that is due first keeps every source less than one
 block away from its target at every moment.
 
-Weights are whole parts of a cycle, so the order of one cycle, worked out once
-from the weights alone, places every block of a table of any size by
-arithmetic. When a source runs out, the others go on in proportion to their
-weights, so no document is lost.
+Releases and deadlines come from the weights themselves over a whole stretch,
+which ends when a source runs out; the others then go on in proportion to
+their weights, so no document is lost. The order takes one number for each
+block, not each document, and a moment of the driver's time.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1000
 BUCKET_BITS = 12  # a source's documents are counted in 4,096 ranges of their hash
-
-
-def whole_parts(weights: dict, cycle: int) -> dict:
-    """Split ``cycle`` slots in proportion to the weights, at least one each."""
-    total = sum(weights.values())
-    exact = {k: w / total * (cycle - len(weights)) for k, w in weights.items()}
-    parts = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: int(exact[k]) - exact[k])[: cycle - sum(parts.values())]:
-        parts[k] += 1
-    return parts
-
-
-def cycle_slots(parts: dict) -> dict:
-    """The slots that each source's blocks take in one cycle: earliest deadline first."""
-    cycle = sum(parts.values())
-    releases: list[list] = [[] for _ in range(cycle)]
-    for name, n in parts.items():
-        for j in range(n):
-            releases[j * cycle // n].append((-(-(j + 1) * cycle // n), n, str(name), j, name))
-    slots, ready = {name: [0] * n for name, n in parts.items()}, []
-    for slot, released in enumerate(releases):
-        for block in released:
-            heapq.heappush(ready, block)
-        _, _, _, j, name = heapq.heappop(ready)
-        slots[name][j] = slot
-    return slots
+UNITS = 1 << 60  # weights are compared as whole numbers, so that no rounding adds up
+PIECE_BLOCKS = 1024
+BROADCAST_BLOCKS = 4_000_000
+
+
+def block_slots(blocks: dict, weights: dict) -> dict:
+    """The slots that each source's blocks take until one source has none left: earliest deadline first."""
+    if len(blocks) == 1:
+        return {name: np.arange(n) for name, n in blocks.items()}
+    names, total = sorted(blocks, key=str), sum(weights[k] for k in blocks)
+    units = [max(1, round(weights[k] / total * UNITS)) for k in names]
+    whole, counts = sum(units), [blocks[k] for k in names]
+    slots = [array("q") for _ in names]
+    ready, waiting = [(-(-whole // n), i) for i, n in enumerate(units)], []
+    heapq.heapify(ready)
+    slot = 0
+    while True:
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, i = heapq.heappop(ready)
+        slots[i].append(slot)
+        slot += 1
+        j = len(slots[i])
+        if j == counts[i]:
+            return {name: np.array(x, np.int64) for name, x in zip(names, slots, strict=True)}
+        heapq.heappush(waiting, (j * whole // units[i], -(-(j + 1) * whole // units[i]), i))
 
 
 @dataclass(frozen=True)
@@ -56,31 +59,36 @@ class Stretch:
     source: object
     first: int  # block of the source
     end: int
-    begins_at: int  # row of the whole mix
-    cycle: int
-    slots: list[int]
+    begins: np.ndarray  # row of the whole mix at which each block begins
     weight: float
 
 
-def stretches(rows: dict, weights: dict, block_rows: int, cycle: int = CYCLE) -> list[Stretch]:
+def stretches(rows: dict, weights: dict, block_rows: int) -> Iterator[Stretch]:
     """Plan the mix of sources with the given row counts."""
     blocks = {k: -(-n // block_rows) for k, n in rows.items() if n}
-    done, row, plan = dict.fromkeys(blocks, 0), 0, []
-    while left := {k: weights[k] for k in blocks if done[k] < blocks[k]}:
-        slots = cycle_slots(whole_parts(left, max(cycle, 10 * len(left))))
-        length = sum(map(len, slots.values()))
-
-        def slot_of(name, j, slots=slots, length=length):
-            return j // len(slots[name]) * length + slots[name][j % len(slots[name])]
-
-        end, last = min((slot_of(k, blocks[k] - done[k] - 1) + 1, str(k), k) for k in left)[::2]
-        for k in left:
-            taken = end // length * len(slots[k]) + sum(s < end % length for s in slots[k])
-            plan.append(Stretch(k, done[k], done[k] + taken, row, length, slots[k], len(slots[k]) / length))
-            done[k] += taken
+    done, row = dict.fromkeys(blocks, 0), 0
+    while left := {k: n - done[k] for k, n in blocks.items() if done[k] < n}:
+        slots, total = block_slots(left, weights), sum(weights[k] for k in left)
+        for k, taken in slots.items():
+            yield Stretch(k, done[k], done[k] + len(taken), row + taken * block_rows, weights[k] / total)
+            done[k] += len(taken)
         # the block that ends a stretch is its source's last, and the only one that may be short
-        row += end * block_rows - (blocks[last] * block_rows - rows[last])
-    return plan
+        last = next(k for k in left if done[k] == blocks[k])
+        row += sum(map(len, slots.values())) * block_rows - (blocks[last] * block_rows - rows[last])
+
+
+def plan_table(plan: Iterator[Stretch]) -> pa.Table:
+    """The stretches in pieces of at most ``PIECE_BLOCKS`` blocks, to be found by source and piece."""
+    pieces = []
+    for s in plan:
+        for piece in range(s.first // PIECE_BLOCKS, -(-s.end // PIECE_BLOCKS)):
+            first, end = max(s.first, piece * PIECE_BLOCKS), min(s.end, (piece + 1) * PIECE_BLOCKS)
+            if first < end:
+                pieces.append((s.source, piece, first, end, s.weight, s.begins[first - s.first : end - s.first]))
+    names = ["of", "part", "first", "end", "weight", "begins"]
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+    columns = zip(*pieces, strict=True) if pieces else [()] * len(names)
+    return pa.table([pa.array(list(x), kind) for x, kind in zip(columns, kinds, strict=True)], names)
 
 
 def mix_sources(
@@ -124,22 +132,23 @@ def mix_sources(
         .select("doc", "source", (F.col("begin") + F.col("nth")).alias("nth"))
         .withColumn("block", F.floor(F.col("nth") / block_rows))
     )
-    plan = spark.createDataFrame(
-        [(s.source, s.first, s.end, s.begins_at, s.cycle, s.slots, s.weight) for s in stretches(rows, weights, block_rows)],
-        "of string, first long, end long, begins_at long, cycle int, slots array<int>, weight double",
-    )
-    since, each = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.floor(since / each) * F.col("cycle") + F.get("slots", (since % each).cast("int"))
-    here = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end"))
-    return numbered.join(F.broadcast(plan), here).select(
-        "doc",
-        "source",
-        "weight",
-        (F.col("begins_at") + slot * block_rows + F.col("nth") % block_rows).alias("position"),
-    )
+    plan = spark.createDataFrame(plan_table(stretches(rows, weights, block_rows)))
+    if sum(rows.values()) <= BROADCAST_BLOCKS * block_rows:
+        plan = F.broadcast(plan)
+    here = F.col("source").eqNullSafe(F.col("of")) & (F.floor(F.col("block") / PIECE_BLOCKS) == F.col("part"))
+    here &= (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end"))
+    begin = F.get("begins", (F.col("block") - F.col("first")).cast("int"))
+    return numbered.join(plan, here).select("doc", "source", "weight", (begin + F.col("nth") % block_rows).alias("position"))
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` in the order of their mix, over partitions and within them."""
-    mixed = mix_sources(docs, **options)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
+def in_mixed_order(docs: DataFrame, position_col: str | None = None, **options) -> DataFrame:
+    """The rows of ``docs`` in the order of their mix, over partitions and within them.
+
+    ``position_col`` names a column to add with each row's position; it
+    replaces a column of that name.
+    """
+    mixed = mix_sources(docs, **options).repartitionByRange("position").sortWithinPartitions("position")
+    if position_col is None:
+        return mixed.select("doc.*")
+    kept = [mixed["doc"][name].alias(name) for name in docs.columns if name.lower() != position_col.lower()]
+    return mixed.select(*kept, F.col("position").alias(position_col))

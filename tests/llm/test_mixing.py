@@ -2,21 +2,36 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tallyhouse.llm.mixing import cycle_slots, in_mixed_order, mix_sources, stretches, whole_parts
+from tallyhouse.llm.mixing import block_slots, in_mixed_order, mix_sources, stretches
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.61, "b": 0.3, "c": 0.08, "d": 0.01}, {k: k + 1 for k in range(20)}])
-def test_no_source_is_a_block_away_from_its_target(weights):
-    parts = whole_parts(weights, 1000)
-    assert sum(parts.values()) == 1000
-    taken = {slot: name for name, slots in cycle_slots(parts).items() for slot in slots}
-    assert sorted(taken) == list(range(1000))
-    seen = Counter()
-    for slot in range(1000):
-        seen[taken[slot]] += 1
-        assert all(abs(seen[k] - (slot + 1) * n / 1000) < 1 for k, n in parts.items())
+HOT = {"hot": 2_000_000**0.7} | {f"s{k}": 210_526**0.7 for k in range(19)}
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 1, "b": 1, "c": 1}, {"a": 0.61, "b": 0.3, "c": 0.08, "d": 0.01}, {k: k + 1 for k in range(20)}, {"a": 0.7, "b": 0.2999, "c": 0.0001}, HOT],
+)
+def test_no_source_is_ever_a_block_away_from_its_weight(weights):
+    slots = block_slots({k: int(60_000 * w / sum(weights.values())) + 1 for k, w in weights.items()}, weights)
+    length = sum(map(len, slots.values()))
+    assert length > 50_000 and sorted(np.concatenate(list(slots.values()))) == list(range(length))
+    for name, taken in slots.items():
+        seen = np.cumsum(np.bincount(taken, minlength=length))
+        target = np.arange(1, length + 1) * (weights[name] / sum(weights.values()))
+        assert np.abs(seen - target).max() < 1 + 1e-6
+
+
+def test_a_source_runs_over_several_pieces_of_the_plan(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.mixing.PIECE_BLOCKS", 7)
+    monkeypatch.setattr("tallyhouse.llm.mixing.BROADCAST_BLOCKS", 0)
+    docs = spark.range(900).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a', 'b') AS source")
+    got = sorted(mix_sources(docs, {"a": 0.5, "b": 0.5}, block_rows=2).collect(), key=lambda r: r.position)
+    assert [r.position for r in got] == list(range(900))
+    assert Counter(r.source for r in got[:400]) == {"a": 200, "b": 200}
 
 
 def test_every_row_has_its_own_place_and_shares_hold(spark):
