@@ -328,7 +328,20 @@ def similar_documents(
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of each class; rows with a null id stay."""
+    """Keep the document with the smallest id of each class, once; rows with a null id stay.
+
+    Rows that repeat an id are copies of it. Of those the one with the smallest
+    hash stays, found by an aggregate that shrinks them before they are shuffled.
+    """
     classes = similar_documents(docs, id_col, **options)
     spare = classes.where("class_id != doc_id").select(F.col("doc_id").alias("spare_id")).distinct()
-    return docs.join(spare, docs[id_col] == spare.spare_id, "left_anti")
+    kept = docs.join(spare, docs[id_col] == spare.spare_id, "left_anti")
+    repeated = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("repeated_id")).count().where("count > 1")
+    repeated = saved(repeated.select("repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    again = kept[id_col] == repeated.repeated_id
+    hashed = F.xxhash64(*(F.col(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
+    once = kept.join(repeated, again, "left_semi").groupBy(id_col).agg(F.min_by(F.struct("*"), hashed).alias("row"))
+    return kept.join(repeated, again, "left_anti").unionByName(once.select("row.*"))

@@ -70,6 +70,14 @@ def test_one_document_of_each_class_stays(spark):
     assert one_of_each_class(empty).count() == 0
 
 
+def test_rows_that_repeat_an_id_stay_once(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(2, text, "a")] * 50 + [(3, text, "a")] * 9 + [(7, "clean text", "a"), (7, "clean text", "b"), (8, None, "a"), (8, None, "a"), (9, "alone", "a")]
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(2, text), (7, "clean text"), (8, None), (9, "alone")]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     rng = np.random.default_rng(1)
     names = rng.permutation(60)
