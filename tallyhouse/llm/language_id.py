@@ -25,6 +25,9 @@ ORDER = 3
 CHUNK_CHARS = 1 << 19
 SPACE = 32
 LEAD = ORDER - 1
+KEPT = 0.995  # share of a language's own held-back texts that its limit lets pass at least
+MISSED = 0.05  # share of texts in an unlearned language that may pass
+ALONE = 1.5  # limit where there is no second language to learn it from
 
 _FACTORS = hash_constants(ORDER + 1, 41)
 
@@ -190,15 +193,14 @@ def _smooth(counts: pd.DataFrame, languages: list[str]) -> tuple[list[GramTable]
     return grams, rests
 
 
-def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 1500, slack: float = 1.5) -> LanguageModels:
+def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 1500) -> LanguageModels:
     """Learn the languages that occur in ``lang_col``.
 
     At most ``per_language`` documents of each language are used, picked by a
     hash of their ids; four in five make the model, the rest set its limits. A
-    text is rejected if it is stranger than all of those in its language, and
-    ``slack`` times as strange as most texts of the other languages, so related
-    styles and languages stay and other scripts go. Documents without a language
-    or a text are left out.
+    held-back text is also judged as if its own language had not been learned.
+    The limits lie halfway between what nearly all texts of a language keep to
+    and what nearly all such foreign texts exceed. Documents without a language or a text are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -215,22 +217,35 @@ def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
         return models
     models.grams, models.rests = _smooth(counts, languages)
     held = held_back_scores(rows.where("nth % 5 = 0").select("lang", "text"), models)
+    held = held[held["size"] > 0]
     fits = []
     for k, language in enumerate(languages):
-        mine = held[(held.lang == language) & (held["size"] > 0)]
+        mine = held[held.lang == language]
         if len(mine):
             entropy = np.stack(mine.entropy)
             models.usual[k] = np.median(entropy[:, k])
-            others = held[(held.lang != language) & (held["size"] > 0)]
-            foreign = np.median(np.stack(others.entropy)[:, k]) - models.usual[k] if len(others) else 3.0
             own = strangeness(entropy[:, k] - models.usual[k], mine["size"].to_numpy())
-            models.limit[k] = max(own.max(), slack * foreign)
+            models.limit[k] = np.quantile(own, KEPT, method="lower")  # one mislabelled text among few does not count
             fits.append((entropy, np.full(len(mine), k)))
     if fits:
+        models.limit = np.maximum(models.limit, (models.limit + _foreign_limit(held, models)) / 2)
         models.sharpness = _sharpness(np.concatenate([x for x, _ in fits]), np.concatenate([y for _, y in fits]))
     return models
 
 
+def _foreign_limit(held: pd.DataFrame, models: LanguageModels) -> float:
+    """The strangeness that nearly all held-back texts exceed when their own language is left out.
+
+    A language's model does not depend on the others, so its column is all there is to leave out.
+    """
+    if held.lang.nunique() < 2:
+        return ALONE
+    entropy, rows = np.stack(held.entropy), np.arange(len(held))
+    entropy[rows, np.searchsorted(models.languages, held.lang.to_numpy(str))] = np.inf
+    best = entropy.argmin(axis=1)
+    return float(np.quantile(strangeness(entropy[rows, best] - models.usual[best], held["size"].to_numpy()), MISSED))
+
+
 def held_back_scores(rows: DataFrame, models: LanguageModels) -> pd.DataFrame:
     """Entropies of the held-back documents."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_id import identify_languages, letters, train_languages
@@ -24,6 +25,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert all(got[i].rejected for i in (-1, -2, -3, -4))
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_a_language_that_was_not_learned_is_rejected(spark, sf001, unlearned):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").where("length(text) > 300")
+    models = train_languages(docs.where(F.col("lang") != unlearned), "doc_id", "text", "lang")
+    got = identify_languages(docs, models).select("doc.lang", "rejected").toPandas()
+    assert got.rejected[got.lang == unlearned].mean() > 0.85
+    assert got.rejected[got.lang != unlearned].mean() < 0.01
+
+
 def test_nothing_to_learn_languages_from(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, language string")
     models = train_languages(docs.limit(0), "doc_id", "text", "language")
