@@ -38,17 +38,21 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in the order of a mix in which large sources weigh less than their size."""
-    return in_mixed_order(docs)
+    """Put the documents in the order of a mix in which large sources weigh less than their size.
+
+    Adds each document's ``mix_position``, which the shards follow.
+    """
+    return in_mixed_order(docs, position_col="mix_position")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the documents to shards of near equal bytes.
+    """Deal the documents to shards of near equal bytes, each in the order of the mix.
 
     Adds ``shard`` and the ``place`` in it, which replace columns of those names.
     """
-    dealt = shard_documents(docs, jobs.SHARDS, new_work_dir(spark, "slot-map"))
-    kept = [dealt["doc"][name].alias(name) for name in docs.columns if name.lower() not in ("shard", "place")]
+    dealt = shard_documents(docs, jobs.SHARDS, new_work_dir(spark, "slot-map"), order_col="mix_position")
+    computed = ("shard", "place", "mix_position")
+    kept = [dealt["doc"][name].alias(name) for name in docs.columns if name.lower() not in computed]
     return dealt.select(*kept, "shard", "place")
 
 

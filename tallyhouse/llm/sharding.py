@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 8192
 RECORD_BYTES = 8  # of each record besides its text
+ORDER_ROWS = 4096  # rows of a given order that are numbered together
 
 
 def slot_of(*columns: Column | str, slots: int = SLOTS) -> Column:
@@ -71,6 +72,7 @@ def shard_documents(
     slots: int = SLOTS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
 ) -> DataFrame:
     """Deal documents to ``shards`` shards of near equal bytes.
 
@@ -80,6 +82,10 @@ def shard_documents(
     stored under ``map_path`` as ``version``; from version 2 on, it is the
     version before, rebalanced.
 
+    ``order_col`` names a column that numbers the rows from 0. The places of
+    each shard then follow it, so a shard read from its beginning is a sample of
+    that order; without it, they follow the slots.
+
     The slot hashes id and text, so neither a frequent text nor many null ids
     crowd one slot; only rows that repeat both share one. Per slot there is
     one number for the driver to see, whatever the size of the input.
@@ -100,8 +106,22 @@ def shard_documents(
         begins.append((slot, shard, ahead[shard]))
         ahead[shard] += rows.get(slot, 0)
     places = spark.createDataFrame(begins, "virtual_slot int, shard int, begin long")
+    if order_col is not None:
+        return _placed_in_order(sized.join(F.broadcast(places.drop("begin")), "virtual_slot"), f"doc.{order_col}", f"doc.{id_col}")
     in_slot = Window.partitionBy("virtual_slot").orderBy(F.col(f"doc.{id_col}"), F.col("size"))
     numbered = sized.withColumn("nth", F.row_number().over(in_slot))
     return numbered.join(F.broadcast(places), "virtual_slot").select(
         "doc", "size", "virtual_slot", "shard", (F.col("begin") + F.col("nth") - 1).alias("place")
     )
+
+
+def _placed_in_order(dealt: DataFrame, order: str, tie: str) -> DataFrame:
+    """Number the rows of each shard by ``order``, in many short ranges, so that no shard is a single task."""
+    dealt = dealt.withColumn("range", F.coalesce(F.floor(F.col(order) / ORDER_ROWS), F.lit(-1)))
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("shard", "range").agg(F.count("*").alias("rows"))
+    begins = counts.select("shard", "range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("begin"))
+    in_range = Window.partitionBy("shard", "range").orderBy(order, tie)
+    return dealt.withColumn("nth", F.row_number().over(in_range)).join(begins, ["shard", "range"]).select(
+        "doc", "size", "virtual_slot", "shard", (F.col("begin") + F.col("nth") - 1).alias("place")
+    )

@@ -22,6 +22,18 @@ def test_shards_are_whole_even_and_gapless(spark):
     assert shard_documents(docs.limit(0), 7, new_work_dir(spark, "map")).count() == 0
 
 
+def test_places_follow_a_given_order(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.sharding.ORDER_ROWS", 100)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'text' AS text", "id * 7 % 2000 AS turn")
+    shards = defaultdict(list)
+    for r in shard_documents(docs, 3, new_work_dir(spark, "map"), order_col="turn").collect():
+        shards[r.shard].append((r.place, r.doc.turn))
+    for placed in shards.values():
+        placed.sort()
+        assert [p for p, _ in placed] == list(range(len(placed))) and placed == sorted(placed, key=lambda x: x[1])
+    assert sum(map(len, shards.values())) == 2000
+
+
 def test_rebalancing_edits_few_slots(spark):
     sizes = {slot: 50 + slot * 7 % 100 for slot in range(2000)}
     first = assign_slots(sizes, 10)
