@@ -1,6 +1,6 @@
 """A word n-gram language model of a whole corpus, and the log probability of texts under it.
 
-The model is an interpolated modified Kneser-Ney model of word pairs (Chen and
+The model is an interpolated modified Kneser-Ney model of three words (Chen and
 Goodman, 1999). Tasks count in packed runs, sorted arrays of keys and counts,
 which are shuffled by ranges of the keys' hashes and merged there; every range
 thus gets its even share whatever the frequent words are. The merged ranges are
@@ -11,7 +11,7 @@ scoring tasks map into memory and search.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.file_store import open_store, write_whole
-from tallyhouse.llm.text_hashing import SPACED_WORDS, mix64, text_chunks, word_hashes
+from tallyhouse.llm.text_hashing import SPACED_WORDS, mix64, text_chunks, unmix64, word_hashes
 from tallyhouse.llm.work_tables import saved
 from tallyhouse.session import new_work_dir
 
@@ -169,28 +169,33 @@ class Model:
     """What a scoring task needs to know of a model, whose large arrays stay in files."""
 
     folder: str
-    word_ranges: int
-    pair_ranges: int
+    ranges: int
     id_begins: np.ndarray  # id of the first word of each range
     tokens: int
+    pair_begins: np.ndarray  # id of the first word pair of each range
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    pairs: int
+    pairs: int  # kinds of word pairs, by which single words are weighed
     word_rest: float  # share of all word pairs' kinds that the discounts free
 
     def open(self) -> Model:
         """Find the model's files; workers keep them mapped from task to task."""
         if self.folder not in _opened:
             _opened.clear()
-            words, pairs = (f"{self.folder}/{name}" for name in ("words", "pairs"))
-            _opened[self.folder] = SortedRanges(words, self.word_ranges), SortedRanges(pairs, self.pair_ranges), {}
-        self.words, self.seen, self.stats = _opened[self.folder]
+            _opened[self.folder] = *(SortedRanges(f"{self.folder}/{name}", self.ranges) for name in ("words", "pairs", "triples")), {}
+        self.words, self.seen, self.triples, self.stats = _opened[self.folder]
         return self
 
     @property
     def vocabulary(self) -> int:
         return int(self.id_begins[-1])
 
+    @property
+    def text_start(self) -> int:
+        """Stands for the pair before a text's first token; an unknown pair has the id after it."""
+        return int(self.pair_begins[-1])
+
     def ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of words; an unknown word has the id after the last."""
         mixed, back = np.unique(mix64(hashes), return_inverse=True)
@@ -198,32 +203,54 @@ class Model:
         ids = np.where(counts > 0, self.id_begins[within] + places, self.vocabulary)
         return ids[back], counts[back]
 
-    def of_ids(self, ids: np.ndarray) -> np.ndarray:
-        """For each id: the count as a first word, its partners of count 1, 2 and more, and its first words."""
+    def pair_ids(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        mixed, back = np.unique(mix64(pair_keys(before, ids)), return_inverse=True)
+        within, places, counts = self.seen.find(mixed)
+        return np.where(counts > 0, self.pair_begins[within] + places, self.text_start + 1)[back]
+
+    def keys_of_pairs(self, pairs: np.ndarray) -> np.ndarray:
+        """The keys of pairs with the given ids, which rise."""
+        keys = np.zeros(len(pairs), np.uint64)
+        within = np.searchsorted(self.pair_begins, pairs, "right") - 1
+        for at in np.unique(within):
+            mine = within == at
+            keys[mine] = unmix64(self.seen._file(int(at))[0][pairs[mine] - self.pair_begins[at]])
+        return keys
+
+    def triple_keys(self, pairs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return pairs.astype(np.uint64) * np.uint64(self.vocabulary + 2) + ids.astype(np.uint64)
+
+    def of_ids(self, ids: np.ndarray, name: str = "stats") -> np.ndarray:
+        """For each id of a word or pair: its weight as a beginning, what follows it once, twice and more often, and its weight as an end."""
         known, back = np.unique(ids, return_inverse=True)
         rows = np.zeros((len(known), 5), np.int64)
         within = known // RANGE_IDS
         for at in np.unique(within):
-            if at not in self.stats:
-                self.stats[at] = map_file(f"{self.folder}/stats/{at:07d}", np.int64).reshape(-1, 5)
-            mine, table = within == at, self.stats[at]
+            if (name, at) not in self.stats:
+                self.stats[name, at] = map_file(f"{self.folder}/{name}/{at:07d}", np.int64).reshape(-1, 5)
+            mine, table = within == at, self.stats[name, at]
             place = known[mine] % RANGE_IDS
             if len(table):
                 rows[mine] = table[np.minimum(place, len(table) - 1)] * (place < len(table))[:, None]
         return rows[back]
 
-    def log_probabilities(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
+    def log_probabilities(self, ids: np.ndarray, before: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the token before it and the pair that ends there."""
         alone = self.of_ids(ids)[:, 4]
-        lower = np.full(len(ids), 1.0 / (self.vocabulary + 1))
+        chance = np.full(len(ids), 1.0 / (self.vocabulary + 1))
         if self.pairs:
-            lower = (alone - self.word_discounts[np.minimum(alone, 3)]) / self.pairs + self.word_rest * lower
-        mixed, back = np.unique(mix64(pair_keys(before, ids)), return_inverse=True)
-        count = self.seen.find(mixed)[2][back]
-        first = self.of_ids(before)
-        total = np.maximum(first[:, 0], 1)
-        rest = np.where(first[:, 0] > 0, first[:, 1:4] @ self.pair_discounts[1:] / total, 1.0)
-        return np.log10((count - self.pair_discounts[np.minimum(count, 3)]) / total + rest * lower)
+            chance = (alone - self.word_discounts[np.minimum(alone, 3)]) / self.pairs + self.word_rest * chance
+        paired = self.of_ids(self.pair_ids(before, ids), "pair-stats")[:, 4]
+        chance = interpolated(paired, self.of_ids(before), self.pair_discounts, chance)
+        mixed, back = np.unique(mix64(self.triple_keys(context, ids)), return_inverse=True)
+        return np.log10(interpolated(self.triples.find(mixed)[2][back], self.of_ids(context, "pair-stats"), self.triple_discounts, chance))
+
+
+def interpolated(count: np.ndarray, first: np.ndarray, off: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Chances from discounted counts after a beginning, with what the discounts free going to shorter n-grams."""
+    total = np.maximum(first[:, 0], 1)
+    longer = (count - off[np.minimum(count, 3)]) / total + first[:, 1:4] @ off[1:] / total * lower
+    return np.where(first[:, 0] > 0, longer, lower)
 
 
 def pair_keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -240,6 +267,28 @@ def _kinds(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
+def _write_stats(folder: str, at: int, ids: np.ndarray, rows: np.ndarray) -> None:
+    places = (ids % np.uint64(RANGE_IDS)).astype(np.int64)
+    table = np.zeros((int(places.max()) + 1, 5), np.int64)
+    table[places] = rows
+    write_whole(f"{folder}/{at:07d}", str(TaskContext.get().taskAttemptId()), lambda out: out.write(table.tobytes()))
+
+
+def _stats_runs(begins: np.ndarray, counts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What n-grams with the given counts add to the numbers of their beginnings and of their ends."""
+    of_begin = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)], axis=1)
+    of_end = np.zeros((len(ends), 5), np.int64)
+    of_end[:, 4] = weights
+    kinds = [_kinds(counts)]  # goes with the first row alone
+    for ids, rows in ((begins, of_begin), (ends, of_end)):
+        ids, rows = summed(ids.astype(np.uint64), rows)
+        batch = run_batch(ids, rows.astype(np.int32), (ids // np.uint64(RANGE_IDS)).astype(np.int64))
+        if len(batch):
+            kinds += [None] * (len(batch) - len(kinds))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kinds, pa.list_(pa.int64()))], ["range", "keys", "counts", "kinds"])
+            kinds = []
+
+
 def _totals(df: DataFrame, column: str, n: int) -> list[int]:
     """The sum of each of an array column's ``n`` entries."""
     return [x or 0 for x in df.agg(*(F.sum(F.get(column, F.lit(k))).alias(str(k)) for k in range(n))).first()]
@@ -270,7 +319,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     sizes = np.zeros(ranges + 1, np.int64)
     for row in words:
         sizes[row.range + 1] = row.words
-    model = Model(folder, ranges, ranges, np.cumsum(sizes), sum(r.tokens for r in words), np.zeros(4), np.zeros(4), 0, 1.0)
+    model = Model(folder, ranges, np.cumsum(sizes), sum(r.tokens for r in words), np.zeros(ranges + 1, np.int64), *np.zeros((3, 4)), 0, 1.0)
     start = model.vocabulary + 1
 
     def count_pairs(batches):
@@ -283,26 +332,51 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return _runs_of(batches, keys_of, ranges)
 
     def write_pairs(at, keys, counts):
-        counts, mixed = counts[:, 0], mix64(keys)
+        mixed = mix64(keys)
         order = np.argsort(mixed)
-        _write_range(f"{folder}/pairs", at, mixed[order], counts[order])
-        of_first = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)], axis=1)
-        of_second = np.zeros((len(keys), 5), np.int64)
-        of_second[:, 4] = 1
-        kinds = [_kinds(counts)]  # goes with the first row alone
-        for ids, rows in ((keys >> np.uint64(32), of_first), (keys & np.uint64(2**32 - 1), of_second)):
-            ids, rows = summed(ids, rows)
-            batch = run_batch(ids, rows.astype(np.int32), (ids // np.uint64(RANGE_IDS)).astype(np.int64))
-            kinds += [None] * (len(batch) - len(kinds))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kinds, pa.list_(pa.int64()))], ["range", "keys", "counts", "kinds"])
-            kinds = []
+        _write_range(f"{folder}/pairs", at, mixed[order], counts[order, 0])
+        yield pa.RecordBatch.from_pylist([{"range": at, "pairs": len(keys)}])
+
+    sizes = np.zeros(ranges + 1, np.int64)
+    for row in saved(merged_ranges(texts.mapInArrow(count_pairs, RUNS), ranges, write_pairs, "range long, pairs long"), "pair-ranges").collect():
+        sizes[row.range + 1] = row.pairs
+    model = replace(model, pair_begins=np.cumsum(sizes))
 
-    pairs = saved(merged_ranges(texts.mapInArrow(count_pairs, RUNS), ranges, write_pairs, f"{RUNS}, kinds array<long>"), "pair-ranges")
+    def count_triples(batches):
+        known = model.open()
+
+        def keys_of(tokens, firsts):
+            ids = known.ids(tokens)[0]
+            pairs = known.pair_ids(_before(ids, firsts, start), ids)
+            return known.triple_keys(_before(pairs, firsts, known.text_start), ids)
+
+        return _runs_of(batches, keys_of, ranges)
+
+    def write_triples(at, keys, counts):
+        known, counts, mixed = model.open(), counts[:, 0], mix64(keys)
+        order = np.argsort(mixed)
+        _write_range(f"{folder}/triples", at, mixed[order], counts[order])
+        pairs, ids = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(known.vocabulary + 2)))
+        inner = pairs < known.text_start
+        before = np.full(len(keys), start)
+        before[inner] = (known.keys_of_pairs(pairs[inner]) & np.uint64(2**32 - 1)).astype(np.int64)
+        # a pair weighs as much as it has kinds of tokens before it; at a text's start, where none can be, as often as it occurs
+        ends = known.pair_ids(before, ids), np.where(inner, 1, counts)
+        yield from _stats_runs(pairs[inner], counts[inner], *ends)
+
+    runs = f"{RUNS}, kinds array<long>"
+    triples = saved(merged_ranges(texts.mapInArrow(count_triples, RUNS), ranges, write_triples, runs), "triple-ranges")
+
+    def write_pair_stats(at, ids, rows):
+        _write_stats(f"{folder}/pair-stats", at, ids, rows)
+        keys = model.open().keys_of_pairs(ids.astype(np.int64))
+        yield from _stats_runs(keys >> np.uint64(32), rows[:, 4], keys & np.uint64(2**32 - 1), np.ones(len(keys), np.int64))
+
+    pair_ranges = 1 + model.text_start // RANGE_IDS
+    pairs = saved(merged_ranges(triples.select("range", "keys", "counts"), pair_ranges, write_pair_stats, runs, 5), "pair-stats-ranges")
 
     def write_stats(at, ids, rows):
-        table = np.zeros((RANGE_IDS, 5), np.int64)
-        table[(ids % np.uint64(RANGE_IDS)).astype(np.int64)] = rows
-        write_whole(f"{folder}/stats/{at:07d}", str(TaskContext.get().taskAttemptId()), lambda out: out.write(table.tobytes()))
+        _write_stats(f"{folder}/stats", at, ids, rows)
         found = {"pairs": int(rows[:, 4].sum()), "kinds": _kinds(rows[:, 4])}
         yield pa.RecordBatch.from_pylist([found | {"by_count": [int((rows[:, 4] == k).sum()) for k in (1, 2)] + [int((rows[:, 4] > 2).sum())]}])
 
@@ -310,6 +384,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     stats = saved(
         merged_ranges(pairs.select("range", "keys", "counts"), id_ranges, write_stats, "pairs long, kinds array<long>, by_count array<long>", 5), "stats-ranges"
     )
+    model.triple_discounts = discounts(_totals(triples, "kinds", 4))
     model.pair_discounts = discounts(_totals(pairs, "kinds", 4))
     model.word_discounts = discounts(_totals(stats, "kinds", 4))
     model.pairs = stats.agg(F.sum("pairs")).first()[0] or 0
@@ -336,8 +411,10 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                 tokens, firsts = tokens_of(data, offsets)
                 ids, counts = known.ids(tokens)
                 single = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
-                paired = known.log_probabilities(ids, _before(ids, firsts, start))
-                of_text = [np.add.reduceat(x, firsts[:-1]) for x in ((counts > 0).astype(np.int64), single, paired)]
+                before = _before(ids, firsts, start)
+                context = _before(known.pair_ids(before, ids), firsts, known.text_start)
+                whole = known.log_probabilities(ids, before, context)
+                of_text = [np.add.reduceat(x, firsts[:-1]) for x in ((counts > 0).astype(np.int64), single, whole)]
                 sizes = np.diff(firsts)
                 columns = [batch.column(0).slice(row, len(sizes)), sizes, of_text[0], np.full(len(sizes), model.tokens), *of_text[1:]]
                 yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], names)

@@ -18,30 +18,34 @@ def tokens(text: str | None) -> list[str]:
 
 def plain_model(texts: list[str | None]):
     """The same model from dictionaries: a function from a text to its scores."""
-    words, pairs = Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for text in texts:
         own = tokens(text)
         words.update(own)
-        pairs.update(zip([None, *own], own))
-    total, seconds, after = Counter(), Counter(), defaultdict(list)
-    for (first, second), n in pairs.items():
-        total[first] += n
-        seconds[second] += 1
-        after[first].append(n)
+        pairs[None, own[0]] += 1
+        triples.update(zip([None, *own], own, own[1:]))
+    pairs.update((second, third) for _, second, third in triples)
+    seconds = Counter(second for _, second in pairs)
+    after = defaultdict(list)
+    for gram, n in [*pairs.items(), *triples.items()]:
+        after[gram[:-1]].append(n)
     kinds = lambda counts: [sum(n == k for n in counts) for k in (1, 2, 3, 4)]
-    off, alone_off = discounts(kinds(pairs.values())), discounts(kinds(seconds.values()))
+    offs = {2: discounts(kinds(pairs.values())), 3: discounts(kinds(triples.values()))}
+    alone_off = discounts(kinds(seconds.values()))
     rest = sum(alone_off[min(n, 3)] for n in seconds.values()) / len(pairs)
 
     def score(text):
         base = paired = 0.0
         own = tokens(text)
-        for first, second in zip([None, *own], own):
-            base += math.log10((words[second] + 1) / (sum(words.values()) + len(words) + 1))
-            alone = seconds[second]
+        for at, word in enumerate(own):
+            base += math.log10((words[word] + 1) / (sum(words.values()) + len(words) + 1))
+            alone = seconds[word]
             chance = (alone - alone_off[min(alone, 3)]) / len(pairs) + rest / (len(words) + 1)
-            if total[first]:
-                n = pairs[first, second]
-                chance = (n - off[min(n, 3)]) / total[first] + sum(off[min(k, 3)] for k in after[first]) / total[first] * chance
+            for size, counts in ((2, pairs), (3, triples)):
+                gram = tuple([None, *own][max(at + 2 - size, 0) : at + 2])
+                if len(gram) == size and (found := after.get(gram[:-1])):
+                    n, off = counts[gram], offs[size]
+                    chance = (n - off[min(n, 3)] + sum(off[min(k, 3)] for k in found) * chance) / sum(found)
             paired += math.log10(chance)
         return len(own), sum(words[t] > 0 for t in own), sum(words.values()), base, paired
 
@@ -67,8 +71,11 @@ def test_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("a b a c",), ("a b b",), ("c a b d a b",)], "text string")
     model = train(docs).open()
     ids = np.arange(model.vocabulary + 1)
-    for before in range(model.vocabulary + 2):
-        logs = model.log_probabilities(ids, np.full(len(ids), before))
+    start = model.vocabulary + 1
+    keys = model.keys_of_pairs(np.arange(model.text_start)).astype(np.int64)
+    contexts = [(int(key) % 2**32, pair) for pair, key in enumerate(keys)] + [(start, model.text_start), (0, model.text_start + 1)]
+    for before, context in contexts:
+        logs = model.log_probabilities(ids, np.full(len(ids), before), np.full(len(ids), context))
         assert (10.0**logs).sum() == pytest.approx(1)
 
 
