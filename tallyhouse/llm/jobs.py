@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.collocations import collocations
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.language_id import identify_languages, train_languages
 from tallyhouse.llm.language_model import hash_fold, score_texts, train
+from tallyhouse.llm.manifest import build_manifest, folded_root, inclusion_proofs, record_digest, siblings_digest
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quality import score_quality, train_quality
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.similarity_join import similar_documents
+from tallyhouse.llm.simhash import simhash_components
 from tallyhouse.llm.token_files import read_documents, write_token_blocks
 from tallyhouse.llm.vector_search import top_k
 from tallyhouse.llm.warc import read_archives, write_archives
@@ -126,3 +129,36 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of each document among copies and near copies."""
     return similar_documents(table(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of each document in a manifest of all, checked against a copy in which a seventh was altered.
+
+    The altered documents claim one character more than they have.
+    """
+    docs = table(spark, tables_dir, "documents")
+    altered = F.when(hash_fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digests = [record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), altered)]
+    records = docs.select("doc_id", "lang", digests[0].alias("digest"), digests[1].alias("found"))
+    proofs = inclusion_proofs(build_manifest(records, "doc_id", "lang"))
+    return proofs.withColumn("folded_root", folded_root(F.col("found"), F.col("path"))).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the group that near fingerprints connect it to."""
+    return simhash_components(table(spark, tables_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"))

@@ -25,3 +25,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     Larger tables are returned as they are, so that Spark shuffles the join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: int = 10_000) -> DataFrame:
+    """Give each row of a saved table the columns of the ``lookup`` row with its key, or nulls.
+
+    ``lookup`` has each key once. A key that holds more than one in
+    ``hot_keys`` rows would fill a task of its own; there are fewer than
+    ``hot_keys`` such keys, so their lookup rows are broadcast.
+    """
+    share = rows.count() // hot_keys
+    hot = saved(rows.groupBy(key).count().where(F.col("count") > max(share, hot_keys)).select(key), "hot-keys")
+    known = F.broadcast(lookup.join(F.broadcast(hot), key, "left_semi"))
+    cold = rows.join(F.broadcast(hot), key, "left_anti").join(lookup, key, "left")
+    return cold.unionByName(rows.join(F.broadcast(hot), key, "left_semi").join(known, key, "left"))
