@@ -4,7 +4,8 @@ The texts become a weighted de Bruijn graph: its nodes are runs of two words,
 and an edge of three words leads from its first two to its last two. Only
 edges are counted in the texts. How often a shorter run occurs follows from
 the graph: every occurrence of a node leaves it by an edge, unless a piece of
-text ends there, and those ends are counted beside the edges.
+text ends there, and those ends are counted beside the edges. So are a node's
+rare edges, which no frequent phrase can use.
 
 A node that is always entered and left by the same two edges only ever occurs
 inside a longer phrase. Such unary paths are compacted into passages, so
@@ -13,23 +14,24 @@ boilerplate is one passage rather than a phrase for each of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.text_hashing import text_chunks
 from tallyhouse.llm.work_tables import join_spread, saved
 
 LONGEST = 3
 UNKNOWN = "und"
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-BETWEEN_WORDS = r"[\x20\x09]+"
+CHUNK_BYTES = 8 << 20
 COUNT = "decimal(18,0)"  # a product of two and a million fits the 38 digits of a decimal
 
 
-def _grams(words: Column) -> Column:
-    """The run of up to three words that starts at each word of a piece."""
-    return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, F.lit(LONGEST)), " "))
-
-
 def _words(gram: str | Column) -> Column:
     return F.size(F.split(gram, " "))
 
@@ -39,18 +41,48 @@ def _ending(gram: str, words: Column) -> Column:
     return F.call_function("substring_index", F.col(gram), F.lit(" "), words)
 
 
-def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """How often each run of three words occurs in each language, and each shorter one that ends a piece.
-
-    Every word of the texts starts exactly one ``gram``, so the counts ``f``
+def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the run of up to three words that starts at each word, in a few megabytes of text at a time."""
+    for batch in batches:
+        for row, _, ends in text_chunks(batch.column(1), CHUNK_BYTES):
+            part = batch.slice(row, len(ends) - 1)
+            texts = pc.ascii_lower(part.column(1).fill_null(""))
+            marked = pc.binary_join_element_wise(pc.replace_substring_regex(texts, PIECE_ENDS, " \n "), "\n", " ")
+            listed = pc.split_pattern(pc.replace_substring(marked, "\t", " "), " ")
+            kept = pc.not_equal(listed.flatten(), "")
+            words, texts = listed.flatten().filter(kept), pc.list_parent_indices(listed).filter(kept)
+            ends = np.append(pc.equal(words, "\n").to_numpy(zero_copy_only=False), [True, True])  # a line feed ends a piece
+            following = [pa.concat_arrays([words.slice(k), pa.nulls(min(k, len(words)), words.type)]) for k in range(LONGEST)]
+            beyond = np.zeros(len(words), bool)
+            for k in range(1, LONGEST):
+                beyond |= ends[k : len(words) + k]
+                following[k] = pc.if_else(beyond, None, following[k])
+            grams = pc.binary_join_element_wise(*following, " ", null_handling="skip").filter(~ends[:-2])
+            found = pa.table({"lang": part.column(0).take(texts.filter(~ends[:-2])), "gram": grams})
+            yield from found.group_by(["lang", "gram"], use_threads=False).aggregate([([], "count_all")]).to_batches(50_000)
+
+
+def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", at_least: int = 1) -> DataFrame:
+    """How often each run of three words occurs in each language, and each shorter one that ends there.
+
+    A run ends with its piece of text, and also where it would go on in a way
+    that occurs fewer than ``at_least`` times: rare edges are merged. Every
+    word of the texts thus starts exactly one ``gram``, and the counts ``f``
     add up to the number of words. A-Z count as a-z. A null text has no words,
     and texts without a language belong to ``und``.
+
+    The counts of each chunk of text are dealt by their first two words, so a
+    node's edges are added up and merged in one place.
     """
-    lower = F.translate(text_col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pieces = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.explode(F.split(lower, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", BETWEEN_WORDS), lambda word: word != "").alias("words"))
-    grams = words.select("lang", F.explode(_grams(F.col("words"))).alias("gram"))
-    return grams.groupBy("lang", "gram").agg(F.count("*").alias("f"))
+    texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
+    found = texts.mapInArrow(_count_in_chunks, "lang string, gram string, f long")
+    found = found.select("lang", F.substring_index("gram", " ", 2).alias("node"), "gram", "f").repartition("lang", "node")
+    edges = found.groupBy("lang", "node", "gram").agg(F.sum("f").alias("f"))
+    edge = F.when(F.col("f") >= at_least, F.col("gram")).otherwise(F.col("node")).alias("gram")
+    merged = edges.select("lang", "node", edge, "f").groupBy("lang", "node", "gram").agg(F.sum("f").alias("f"))
+    through = F.sum("f").over(Window.partitionBy("lang", "node"))
+    gram = F.when(F.col("through") >= at_least, F.col("gram")).otherwise(F.substring_index("node", " ", 1))
+    return merged.withColumn("through", through).groupBy("lang", gram.alias("gram")).agg(F.sum("f").alias("f"))
 
 
 def shorter_counts(grams: DataFrame, words: int) -> DataFrame:
@@ -139,7 +171,7 @@ def collocations(
     language's words ``n``, ``score`` and the ``passage`` that the phrase is
     always part of, or itself.
     """
-    grams = saved(count_grams(docs, text_col, lang_col), "grams")
+    grams = saved(count_grams(docs, text_col, lang_col, at_least), "grams")
     nodes, words = (saved(shorter_counts(grams, size), f"grams-of-{size}") for size in (2, 1))
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = F.col("f") >= at_least
