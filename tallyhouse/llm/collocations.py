@@ -57,9 +57,9 @@ def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for k in range(1, LONGEST):
                 beyond |= ends[k : len(words) + k]
                 following[k] = pc.if_else(beyond, None, following[k])
-            grams = pc.binary_join_element_wise(*following, " ", null_handling="skip").filter(~ends[:-2])
-            found = pa.table({"lang": part.column(0).take(texts.filter(~ends[:-2])), "gram": grams})
-            yield from found.group_by(["lang", "gram"], use_threads=False).aggregate([([], "count_all")]).to_batches(50_000)
+            nodes = pc.binary_join_element_wise(*following[:2], " ", null_handling="skip")
+            found = pa.table({"lang": part.column(0).take(texts), "node": nodes, "word": following[2].fill_null("")}).filter(~ends[:-2])
+            yield from found.group_by(["lang", "node", "word"], use_threads=False).aggregate([([], "count_all")]).to_batches(50_000)
 
 
 def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", at_least: int = 1) -> DataFrame:
@@ -75,14 +75,15 @@ def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     node's edges are added up and merged in one place.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_count_in_chunks, "lang string, gram string, f long")
-    found = found.select("lang", F.substring_index("gram", " ", 2).alias("node"), "gram", "f").repartition("lang", "node")
-    edges = found.groupBy("lang", "node", "gram").agg(F.sum("f").alias("f"))
-    edge = F.when(F.col("f") >= at_least, F.col("gram")).otherwise(F.col("node")).alias("gram")
-    merged = edges.select("lang", "node", edge, "f").groupBy("lang", "node", "gram").agg(F.sum("f").alias("f"))
-    through = F.sum("f").over(Window.partitionBy("lang", "node"))
-    gram = F.when(F.col("through") >= at_least, F.col("gram")).otherwise(F.substring_index("node", " ", 1))
-    return merged.withColumn("through", through).groupBy("lang", gram.alias("gram")).agg(F.sum("f").alias("f"))
+    found = texts.mapInArrow(_count_in_chunks, "lang string, node string, word string, f long").repartition("lang", "node")
+    edges = found.groupBy("lang", "node", "word").agg(F.sum("f").alias("f"))
+    edges = edges.withColumn("through", F.sum("f").over(Window.partitionBy("lang", "node")))
+    gram = (
+        F.when(F.col("through") < at_least, F.substring_index("node", " ", 1))
+        .when((F.col("f") < at_least) | (F.col("word") == ""), F.col("node"))
+        .otherwise(F.concat_ws(" ", "node", "word"))
+    )
+    return edges.groupBy("lang", gram.alias("gram")).agg(F.sum("f").alias("f"))
 
 
 def shorter_counts(grams: DataFrame, words: int) -> DataFrame:
