@@ -9,12 +9,17 @@ all-null record, and a field of the wrong JSON type is null on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import AMOUNT_FIELDS, RECORD, RECORD_FIELDS
 
+# Marks the end of a message's text while it is parsed. No message can hold it.
+_END_MARK = uuid.uuid4().hex
+
 _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 _DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
@@ -53,10 +58,13 @@ def decode_record(text: Column, schema: T.StructType = RECORD) -> Column:
 
     Spark's parser stops at the end of the first value, so an object followed
     by anything else would pass. The text is therefore parsed as the first of
-    two items of an array: only one whole value leaves exactly two. Only the
-    schema's fields are converted, so a caller that needs few should name few.
+    two items of an array, the second of which is a mark: only one whole value
+    leaves exactly these two. Only the schema's fields are converted, so a
+    caller that needs few should name few.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _DECODE_OPTIONS)
-    # A lambda's argument is evaluated once, however often the condition names it.
-    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1)).isNull())
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]')), T.ArrayType(marked), _DECODE_OPTIONS)
+    first, second = (lambda x: F.get(x, F.lit(0))), (lambda x: F.get(x, F.lit(1)))
+    # A lambda's argument is evaluated once, however often it is named.
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & first(x).isNotNull() & (second(x)["_end"] == _END_MARK))
+    return first(F.transform(whole, lambda x: F.struct(*[first(x)[name].alias(name) for name in schema.fieldNames()])))

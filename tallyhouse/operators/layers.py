@@ -145,3 +145,16 @@ def gold_input_rows(envelope: DataFrame, clock: Column | None = None) -> DataFra
     )
     revenue = line_revenue(F.col("Quantity"), F.col("UnitPrice"))
     return rows.withColumn("NetRevenue", net_revenue(revenue, discount_amount(revenue, F.col("Discount"))))
+
+
+def category_orders(envelope: DataFrame, arrived: Column) -> DataFrame:
+    """The ``Category`` of each message in lower case without outer spaces, and when it ``arrived``.
+
+    The category is null where Silver would not hold the message.
+    """
+    fields = ["Category", "Quantity", "TotalAmount"]
+    raw = value_text(F.col("value"))
+    staged = envelope.select(arrived.alias("arrived"), raw.alias("_raw"), _parsed_once(raw, fields))
+    rows = staged.select("arrived", *_record_columns(F.col("_raw"), fields))
+    counted = passes_quality(F.col("TotalAmount"), F.col("Quantity"))
+    return rows.select(F.when(counted, F.lower(F.trim("Category"))).alias("Category"), "arrived")

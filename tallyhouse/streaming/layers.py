@@ -153,6 +153,16 @@ def start_gold(
     return _trigger(writer, interval, available_now).start(paths.data)
 
 
+def append_available(rows: DataFrame, paths: LayerPaths) -> DataFrame:
+    """Append what a stream gives so far to a Parquet folder, and read the folder back.
+
+    A later call on the same folders goes on where this one stopped.
+    """
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint)
+    writer.trigger(availableNow=True).start(paths.data).awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(paths.data)
+
+
 class StreamFailure(RuntimeError):
     """A layer query failed; the other layers were stopped."""
 

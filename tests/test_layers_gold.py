@@ -226,7 +226,7 @@ def test_quoted_infinity_is_not_an_amount(spark):
     assert rows[1].TotalAmount is None and rows[1].ShippingCost is None
 
 
-NOT_ONE_OBJECT = ['{"OrderID":"A"} {"OrderID":"B"}', '{"OrderID":"A"},{"OrderID":"B"}', '{"OrderID":"A"}}', '{"OrderID":"A"} x',
+NOT_ONE_OBJECT = ['{"OrderID":"A"},null] junk', '{"OrderID":"A"} {"OrderID":"B"}', '{"OrderID":"A"},{"OrderID":"B"}', '{"OrderID":"A"}}', '{"OrderID":"A"} x',
                   "{'OrderID':'A'}", '{"OrderID":"A"', '[{"OrderID":"A"}]', '"A"', "7", "null", "", " ", '{"OrderID":"A"}] [{"OrderID":"B"}']
 
 
