@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_hashing import text_chunks
-from tallyhouse.llm.work_tables import join_spread, saved
+from tallyhouse.llm.work_tables import first_of_each, join_spread, saved
 
 LONGEST = 3
 UNKNOWN = "und"
@@ -152,14 +152,6 @@ def phrase_scores(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "gram", "f").agg(weakest).select("lang", F.col("gram").alias("phrase"), F.col("f").alias("a"), "cut.l", "cut.r", "cut.score")
 
 
-def first_of_each(rows: DataFrame, group: str, order: list[Column], n: int, spread: int = 64) -> DataFrame:
-    """The first ``n`` rows of each group with their ``rank``; a large group is first ranked in ``spread`` parts."""
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(spread))
-    best = rows.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy(group, "part").orderBy(*order)))
-    best = best.where(F.col("rank") <= n).drop("part", "rank")
-    return best.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("rank") <= n)
-
-
 def collocations(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", at_least: int = 10, covered_percent: int = 50, first: int = 2000
 ) -> DataFrame:

@@ -16,9 +16,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.work_tables import first_of_each
+
 from tallyhouse.llm.text_hashing import hash_constants, mix64
 
 ORDER = 3
@@ -200,13 +202,14 @@ def train_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
     hash of their ids; four in five make the model, the rest set its limits. A
     held-back text is also judged as if its own language had not been learned.
     The limits lie halfway between what nearly all texts of a language keep to
-    and what nearly all such foreign texts exceed. Documents without a language or a text are left out.
+    and what nearly all such foreign texts exceed. Documents without a language or a text are left out,
+    and of rows that repeat an id in a language, one text counts.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
-    picked = rows.select("id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
-    rows = rows.join(F.broadcast(picked), ["id", "lang"])
+    picked = first_of_each(rows.select("id", "lang").distinct(), "lang", [F.xxhash64("id"), F.asc("id")], per_language)
+    rows = rows.join(F.broadcast(picked.withColumnRenamed("rank", "nth")), ["id", "lang"])
+    rows = rows.groupBy("id", "lang", "nth").agg(F.min("text").alias("text"))
     grams = rows.where("nth % 5 != 0 OR nth = 1").select("lang", "text").mapInArrow(
         _count_grams, "lang string, length int, gram long, before long, end long, count long"
     )

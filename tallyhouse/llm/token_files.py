@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
-CACHED_PIECES = 500_000
+CACHED_BYTES = 64 << 20
+PIECE_OVERHEAD = 150  # what a dictionary entry takes besides its text and ids
+SPACED = "Ab  cd\nef, 12 \n x. éa"  # a text with all kinds of separators
 
 BLOCKS = "part int, block int, first long, ids long, bits int, doc_ids array<long>, ends array<long>, packed binary"
 
@@ -48,8 +50,9 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts as a tokenizer does, asking it once for each different piece.
 
-    The tokenizer must treat spaces and line feeds as mere separators: it
-    drops them, and no token or rule reaches across one. If its tokens also
+    This holds for tokenizers that treat spaces and line feeds as mere
+    separators: they drop them, and no token or rule reaches across one. With
+    any other one, whole texts are encoded. If a tokenizer's tokens also
     mark the ends of words, it reads upper case as lower case and sets words
     apart from a full stop or comma, plain words are looked up without either
     and encoded together, which saves most of the work.
@@ -62,15 +65,19 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.size = 0
+        self.by_piece = self._ids(SPACED) == [i for piece in SPACED.split() for i in self._ids(piece)]
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix and self._ids("Word.") == self._ids("word") + self._ids("."):
             self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_piece:
+            return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known, self.older = {}, self.known
+        if self.size > CACHED_BYTES:
+            self.known, self.older, self.size = {}, self.known, 0
         new = [piece for piece in set().union(*pieces) if piece not in self.known]
         if new:
             self._learn(new)
@@ -105,6 +112,7 @@ class PieceEncoder:
             self.known[part] = np.array(found.ids, np.uint32).tobytes()
         for piece, own in parts.items():
             self.known[piece] = b"".join(map(self.known.__getitem__, own))
+        self.size += sum(2 * len(piece) + len(self.known[piece]) + PIECE_OVERHEAD for piece in pieces)
 
 
 @lru_cache(maxsize=1)

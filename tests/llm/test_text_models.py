@@ -57,6 +57,22 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert (bad < 0.3).mean() > 0.9 and (good < 0.3).mean() < 0.02
 
 
+def test_quality_of_documents_that_were_learned(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet")
+    learned = docs.where(hash_fold("doc_id", 5) != 0)
+    got = score_quality(docs, train_quality(learned.unionByName(learned), labels)).select("doc.doc_id", "score").join(labels, "doc_id").toPandas()
+    assert ((got.score >= 0.3) == (got.quality == 1)).mean() > 0.9
+
+
+def test_a_repeated_row_counts_once(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang").where("length(text) < 3000")
+    one = docs.where("lang = 'de'").orderBy("doc_id").limit(1)
+    many = docs.unionByName(one.crossJoin(spark.range(2000)).drop("id"))
+    plain, repeated = (train_languages(df, "doc_id", "text", "lang") for df in (docs, many))
+    assert np.allclose(plain.limit, repeated.limit) and np.allclose(plain.usual, repeated.usual)
+
+
 def test_quality_of_odd_texts_and_without_labels(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, score string")
     labels = spark.createDataFrame([(-4, 1), (-3, None), (7, 0)], "doc_id long, quality int")

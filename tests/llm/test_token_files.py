@@ -43,3 +43,12 @@ def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_blocks(spark.createDataFrame([], "doc_id long, text string"), folder, path, 2)
     assert read_documents(spark, folder).count() == 0
+
+
+def test_tokenizer_whose_tokens_hold_spaces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["two words", "  more\nlines \n\n here", "", "it's  12 é"]
+    folder = new_work_dir(spark, "tokens")
+    write_token_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder, path, 2)
+    want = [[*found.ids, 2] for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [r.ids for r in sorted(read_documents(spark, folder).collect(), key=lambda r: r.doc_id)] == want
