@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_codec import decode_record
-from tallyhouse.operators import sales
+from tallyhouse.operators import customers, sales, summaries
 from tallyhouse.operators.layers import bronze_rows, passes_quality
 from tallyhouse.plans.message_jobs import silver_batch_rows
 from tallyhouse.plans.tables import read_messages
@@ -39,6 +39,30 @@ def demand_forecast(spark: SparkSession, tables_dir: str, ahead: int = 3) -> Dat
     return sales.demand_forecast(sales.monthly_units(silver_batch_rows(spark, tables_dir)), ahead)
 
 
+def repeat_purchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a customer is to order again within some days."""
+    return customers.repeat_purchase_curve(silver_batch_rows(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that one in 1,000 orders or more hold together."""
+    return customers.bought_together(silver_batch_rows(spark, tables_dir))
+
+
+def true_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each day, month and category, from stored summaries of days and categories."""
+    folder = f"{new_work_dir(spark, 'customer-summaries')}/summaries"
+    summaries.customer_summaries(silver_batch_rows(spark, tables_dir)).write.parquet(folder)
+    return summaries.customers_by_period(spark.read.parquet(folder))
+
+
+def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typical and the high order value of each period, from stored summaries of months."""
+    folder = f"{new_work_dir(spark, 'value-summaries')}/summaries"
+    summaries.order_value_summaries(silver_batch_rows(spark, tables_dir)).write.parquet(folder)
+    return summaries.order_value_quantiles(spark.read.parquet(folder))
+
+
 def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that never reach Silver, with their text as Bronze kept it and the reason."""
     folder = f"{new_work_dir(spark, 'bronze-raw')}/bronze"
