@@ -28,7 +28,7 @@ from tallyhouse.llm.work_tables import first_of_each, join_spread, saved
 LONGEST = 3
 UNKNOWN = "und"
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 COUNT = "decimal(18,0)"  # a product of two and a million fits the 38 digits of a decimal
 
 
@@ -42,7 +42,7 @@ def _ending(gram: str, words: Column) -> Column:
 
 
 def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the run of up to three words that starts at each word, in a few megabytes of text at a time."""
+    """Count the run of up to three words that starts at each word, in two megabytes of text at a time."""
     for batch in batches:
         for row, _, ends in text_chunks(batch.column(1), CHUNK_BYTES):
             part = batch.slice(row, len(ends) - 1)
@@ -57,9 +57,9 @@ def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for k in range(1, LONGEST):
                 beyond |= ends[k : len(words) + k]
                 following[k] = pc.if_else(beyond, None, following[k])
-            nodes = pc.binary_join_element_wise(*following[:2], " ", null_handling="skip")
-            found = pa.table({"lang": part.column(0).take(texts), "node": nodes, "word": following[2].fill_null("")}).filter(~ends[:-2])
-            yield from found.group_by(["lang", "node", "word"], use_threads=False).aggregate([([], "count_all")]).to_batches(50_000)
+            grams = pc.binary_join_element_wise(*following, " ", null_handling="skip")
+            found = pa.table({"lang": part.column(0).take(texts), "gram": grams}).filter(~ends[:-2])
+            yield from found.group_by(["lang", "gram"], use_threads=False).aggregate([([], "count_all")]).to_batches(50_000)
 
 
 def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", at_least: int = 1) -> DataFrame:
@@ -75,15 +75,16 @@ def count_grams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     node's edges are added up and merged in one place.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_count_in_chunks, "lang string, node string, word string, f long").repartition("lang", "node")
-    edges = found.groupBy("lang", "node", "word").agg(F.sum("f").alias("f"))
+    node = F.substring_index("gram", " ", 2)
+    found = texts.mapInArrow(_count_in_chunks, "lang string, gram string, f long").repartition("lang", node)
+    edges = found.groupBy("lang", node.alias("node"), "gram").agg(F.sum("f").alias("f"))
     edges = edges.withColumn("through", F.sum("f").over(Window.partitionBy("lang", "node")))
-    gram = (
+    known = (
         F.when(F.col("through") < at_least, F.substring_index("node", " ", 1))
-        .when((F.col("f") < at_least) | (F.col("word") == ""), F.col("node"))
-        .otherwise(F.concat_ws(" ", "node", "word"))
+        .when(F.col("f") < at_least, F.col("node"))
+        .otherwise(F.col("gram"))
     )
-    return edges.groupBy("lang", gram.alias("gram")).agg(F.sum("f").alias("f"))
+    return edges.groupBy("lang", known.alias("gram")).agg(F.sum("f").alias("f"))
 
 
 def shorter_counts(grams: DataFrame, words: int) -> DataFrame:
