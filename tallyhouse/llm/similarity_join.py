@@ -1,9 +1,8 @@
 """Join of documents whose word n-grams have a high Jaccard similarity.
 
-A MinHash LSH forest proposes candidates: every text gets one signature per
-tree, and texts that share a prefix of one meet in a node of that tree. The
-prefix starts at full length and is shortened until the trees together find a
-pair at the threshold with the wanted recall. The exact similarity of the
+Bands of MinHash values propose candidates: texts that agree in all values of
+a band meet. How many values a band has follows from the threshold and the
+wanted recall, before any text is read. The exact similarity of the
 candidates then decides.
 
 Hot groups never become a list of pairs. Equal texts are joined as one;
