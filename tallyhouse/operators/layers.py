@@ -87,12 +87,15 @@ def enriched_rows(bronze: DataFrame) -> DataFrame:
 
     No row is dropped here; see :func:`quality_filter`.
     """
-    order_date = parse_order_date(F.col("OrderDate"))
-    staged = bronze.withColumn("OrderDate", order_date)
+    return with_sales_columns(bronze.select(*BRONZE.fieldNames()))
+
+
+def with_sales_columns(records: DataFrame) -> DataFrame:
+    """Rows that hold a record, with ``OrderDate`` as a date and with calendar parts and revenue columns added."""
     revenue = line_revenue(F.col("Quantity"), F.col("UnitPrice"))
     discount_amt = discount_amount(revenue, F.col("Discount"))
-    return staged.select(
-        *[F.col(n) for n in BRONZE.fieldNames()],
+    return records.withColumn("OrderDate", parse_order_date(F.col("OrderDate"))).select(
+        "*",
         *[expr.alias(name) for name, expr in calendar_parts(F.col("OrderDate")).items()],
         revenue.alias("Revenue"),
         discount_amt.alias("DiscountAmount"),
