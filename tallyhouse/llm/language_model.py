@@ -55,6 +55,11 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first, axis=0)
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes each as the largest needs; most need one."""
+    return counts.astype(np.min_scalar_type(int(counts.max())) if len(counts) else np.uint8)
+
+
 def run_batch(keys: np.ndarray, counts: np.ndarray, within: np.ndarray) -> pa.RecordBatch:
     """A packed run as one row for each range; ``within`` has the ranges and rises."""
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(within)) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
@@ -62,7 +67,7 @@ def run_batch(keys: np.ndarray, counts: np.ndarray, within: np.ndarray) -> pa.Re
     columns = [
         pa.array([int(within[i]) for i, _ in spans], pa.int32()),
         pa.array([keys[i:j].tobytes() for i, j in spans], pa.binary()),
-        pa.array([counts[i:j].tobytes() for i, j in spans], pa.binary()),
+        pa.array([narrowed(counts[i:j]).tobytes() for i, j in spans], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["range", "keys", "counts"])
 
@@ -79,7 +84,8 @@ def merged_ranges(runs: DataFrame, ranges: int, finish: Callable, schema: str, c
                         yield from finish(now, *summed(np.concatenate(keys), np.concatenate(counts)))
                     now, keys, counts, size = at, [], [], 0
                 keys.append(np.frombuffer(k, np.uint64))
-                counts.append(np.frombuffer(c, np.int32 if columns > 1 else np.uint32).reshape(-1, columns).astype(np.int64))
+                width = len(c) // (len(keys[-1]) * columns)
+                counts.append(np.frombuffer(c, f"u{width}").reshape(-1, columns).astype(np.int64))
                 size += len(keys[-1])
                 if size > 2 * len(keys[0]) + RUN_TOKENS // columns:  # keep what is held near the size of the result
                     k, c = summed(np.concatenate(keys), np.concatenate(counts))
@@ -99,7 +105,7 @@ def _runs_of(texts: Iterator[pa.RecordBatch], keys_of: Callable, ranges: int) ->
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         mixed = mix64(keys)
         order = np.argsort(mixed)
-        return run_batch(keys[order], counts[order].astype(np.uint32), range_of(mixed[order], ranges))
+        return run_batch(keys[order], counts[order], range_of(mixed[order], ranges))
 
     for batch in texts:
         for _, data, offsets in text_chunks(batch.column(0)):
@@ -120,8 +126,9 @@ class SortedRanges:
     def _file(self, at: int) -> tuple[np.ndarray, np.ndarray]:
         if at not in self.files:
             data = map_file(f"{self.folder}/{at:07d}", np.uint8)
-            n = len(data) // 12
-            self.files[at] = data[: 8 * n].view(np.uint64), data[8 * n :].view(np.uint32)
+            n = int(data[:8].view(np.uint64)[0]) if len(data) else 0
+            counts = data[8 + 8 * n :]
+            self.files[at] = data[8 : 8 + 8 * n].view(np.uint64), counts.view(f"u{len(counts) // n}" if n else np.uint8)
         return self.files[at]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,9 +157,12 @@ def map_file(uri: str, kind: type) -> np.ndarray:
 
 
 def _write_range(folder: str, at: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+    """Write how many hashes there are, the hashes, and their counts in equal width."""
+
     def write(out) -> None:
+        out.write(np.uint64(len(hashes)).tobytes())
         out.write(np.ascontiguousarray(hashes).tobytes())
-        out.write(np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes())
+        out.write(narrowed(counts).tobytes())
 
     write_whole(f"{folder}/{at:07d}", str(TaskContext.get().taskAttemptId()), write)
 
@@ -257,6 +267,12 @@ def pair_keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
 
 
+def require_room(words: int, pairs: int = 0) -> None:
+    """Fail where the ids of so many kinds of words and word pairs would not fit into a key."""
+    if words + 2 > 2**32 or (pairs + 2) * (words + 2) > 2**64:
+        raise OverflowError(f"{words} kinds of words and {pairs} kinds of word pairs are more than a model can number")
+
+
 def _before(ids: np.ndarray, firsts: np.ndarray, start: int) -> np.ndarray:
     before = np.concatenate([[start], ids[:-1]])
     before[firsts[:-1]] = start
@@ -282,7 +298,7 @@ def _stats_runs(begins: np.ndarray, counts: np.ndarray, ends: np.ndarray, weight
     kinds = [_kinds(counts)]  # goes with the first row alone
     for ids, rows in ((begins, of_begin), (ends, of_end)):
         ids, rows = summed(ids.astype(np.uint64), rows)
-        batch = run_batch(ids, rows.astype(np.int32), (ids // np.uint64(RANGE_IDS)).astype(np.int64))
+        batch = run_batch(ids, rows, (ids // np.uint64(RANGE_IDS)).astype(np.int64))
         if len(batch):
             kinds += [None] * (len(batch) - len(kinds))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kinds, pa.list_(pa.int64()))], ["range", "keys", "counts", "kinds"])
@@ -299,7 +315,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     Tokens are the words between ASCII white space, with A-Z read as a-z, and
     one end for each text. A null text is empty. An empty table gives a model
-    that expects nothing.
+    that expects nothing. Counts have no upper limit; a vocabulary beyond what
+    ids can number raises an error.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language-model")
     texts = docs.select(F.col(text_col).alias("text"))
@@ -320,6 +337,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     for row in words:
         sizes[row.range + 1] = row.words
     model = Model(folder, ranges, np.cumsum(sizes), sum(r.tokens for r in words), np.zeros(ranges + 1, np.int64), *np.zeros((3, 4)), 0, 1.0)
+    require_room(model.vocabulary)
     start = model.vocabulary + 1
 
     def count_pairs(batches):
@@ -341,6 +359,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     for row in saved(merged_ranges(texts.mapInArrow(count_pairs, RUNS), ranges, write_pairs, "range long, pairs long"), "pair-ranges").collect():
         sizes[row.range + 1] = row.pairs
     model = replace(model, pair_begins=np.cumsum(sizes))
+    require_room(model.vocabulary, model.text_start)
 
     def count_triples(batches):
         known = model.open()

@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import language_model
 from tallyhouse.llm.language_model import discounts, score_texts, train
+from tallyhouse.session import new_work_dir
 
 
 def tokens(text: str | None) -> list[str]:
@@ -83,3 +85,25 @@ def test_model_of_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     row = score_texts(docs, train(docs.limit(0))).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
+
+
+def test_counts_beyond_32_bits_stay_whole(spark):
+    keys, counts = np.array([5, 9, 2**63], np.uint64), np.array([2**32 - 1, 3, 2**40])
+    batch = language_model.run_batch(keys, counts, np.zeros(3, np.int64))
+    runs = spark.createDataFrame(batch.to_pylist() * 2, language_model.RUNS)
+    folder = new_work_dir(spark, "large-counts")
+
+    def write(at, keys, counts):
+        language_model._write_range(folder, at, keys, counts[:, 0])
+        yield pa.RecordBatch.from_pylist([{"total": int(counts.sum())}])
+
+    assert language_model.merged_ranges(runs, 1, write, "total long").first().total == 2 * counts.sum()
+    found = language_model.SortedRanges(folder, 1).find(np.array([5, 7, 9, 2**63], np.uint64))[2]
+    assert found.tolist() == [2 * (2**32 - 1), 0, 6, 2**41]
+
+
+def test_more_words_than_ids_are_an_error():
+    language_model.require_room(2**32 - 2, 2**32 - 2)
+    for words, pairs in ((2**32 - 1, 0), (2**32 - 2, 2**32 - 1)):
+        with pytest.raises(OverflowError):
+            language_model.require_room(words, pairs)
