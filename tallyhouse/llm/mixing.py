@@ -8,7 +8,8 @@ block away from its target at every moment.
 Releases and deadlines come from the weights themselves over a whole stretch,
 which ends when a source runs out; the others then go on in proportion to
 their weights, so no document is lost. The order takes one number for each
-block, not each document, and a moment of the driver's time.
+block, and there are at most a million blocks: beyond 16 million documents,
+blocks grow with the table. The driver thus plans any table in seconds.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 12  # a source's documents are counted in 4,096 ranges of their hash
 UNITS = 1 << 60  # weights are compared as whole numbers, so that no rounding adds up
 PIECE_BLOCKS = 1024
-BROADCAST_BLOCKS = 4_000_000
+MOST_BLOCKS = 1_000_000
 
 
 def block_slots(blocks: dict, weights: dict) -> dict:
@@ -63,6 +64,11 @@ class Stretch:
     weight: float
 
 
+def block_size(rows: int, least: int) -> int:
+    """Rows in a block: ``least``, or more where that would give too many blocks to plan."""
+    return max(least, -(-rows // MOST_BLOCKS))
+
+
 def stretches(rows: dict, weights: dict, block_rows: int) -> Iterator[Stretch]:
     """Plan the mix of sources with the given row counts."""
     blocks = {k: -(-n // block_rows) for k, n in rows.items() if n}
@@ -109,7 +115,8 @@ def mix_sources(
     ``weights`` has a weight above 0 for each source, a null source being one
     of them; without it, a source weighs its row count to the power
     ``damping``. The sources are as few as a list of weights can be; their
-    sizes don't matter.
+    sizes don't matter. Blocks have ``block_rows`` rows, or a millionth of the
+    table's if that is more.
     """
     spark = docs.sparkSession
     hashed = docs.select(
@@ -121,6 +128,8 @@ def mix_sources(
     if missing := [k for k in rows if not weights.get(k, 0) > 0]:
         raise ValueError(f"sources without a weight above 0: {missing[:10]}")
 
+    block_rows = block_size(sum(rows.values()), block_rows)
+
     # A source's rows are numbered by range of the hash, so that a large source is no single task.
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = counts.select("source", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("begin"))
@@ -132,9 +141,8 @@ def mix_sources(
         .select("doc", "source", (F.col("begin") + F.col("nth")).alias("nth"))
         .withColumn("block", F.floor(F.col("nth") / block_rows))
     )
-    plan = spark.createDataFrame(plan_table(stretches(rows, weights, block_rows)))
-    if sum(rows.values()) <= BROADCAST_BLOCKS * block_rows:
-        plan = F.broadcast(plan)
+    # eight bytes a block, so never more than a few megabytes
+    plan = F.broadcast(spark.createDataFrame(plan_table(stretches(rows, weights, block_rows))))
     here = F.col("source").eqNullSafe(F.col("of")) & (F.floor(F.col("block") / PIECE_BLOCKS) == F.col("part"))
     here &= (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end"))
     begin = F.get("begins", (F.col("block") - F.col("first")).cast("int"))

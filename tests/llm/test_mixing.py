@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm.mixing import block_slots, in_mixed_order, mix_sources, stretches
+from tallyhouse.llm.mixing import MOST_BLOCKS, block_size, block_slots, in_mixed_order, mix_sources, stretches
 
 
 HOT = {"hot": 2_000_000**0.7} | {f"s{k}": 210_526**0.7 for k in range(19)}
@@ -25,9 +25,23 @@ def test_no_source_is_ever_a_block_away_from_its_weight(weights):
         assert np.abs(seen - target).max() < 1 + 1e-6
 
 
+def test_ten_billion_rows_take_a_bounded_plan():
+    rows = {"hot": 3_400_000_000} | {f"s{k}": 330_000_000 + k for k in range(20)}
+    weights = {k: n**0.7 for k, n in rows.items()}
+    size = block_size(sum(rows.values()), 16)
+    plan = list(stretches(rows, weights, size))
+    assert sum(len(s.begins) for s in plan) <= MOST_BLOCKS + len(rows)
+    for name, n in rows.items():
+        assert sum(s.end - s.first for s in plan if s.source == name) == -(-n // size)
+    first = [s for s in plan if s.first == 0]
+    for s in first:
+        # before its nth block begins, a source has had n blocks, less than one off its share
+        assert np.abs(s.begins / size * s.weight - np.arange(s.end)).max() < 1 + 1e-6
+    assert block_size(16_000_000, 16) == 16
+
+
 def test_a_source_runs_over_several_pieces_of_the_plan(spark, monkeypatch):
     monkeypatch.setattr("tallyhouse.llm.mixing.PIECE_BLOCKS", 7)
-    monkeypatch.setattr("tallyhouse.llm.mixing.BROADCAST_BLOCKS", 0)
     docs = spark.range(900).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a', 'b') AS source")
     got = sorted(mix_sources(docs, {"a": 0.5, "b": 0.5}, block_rows=2).collect(), key=lambda r: r.position)
     assert [r.position for r in got] == list(range(900))
