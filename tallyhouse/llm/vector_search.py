@@ -89,14 +89,16 @@ def top_k(
     ``score``, with ties going to the smaller id.
 
     Null ids, null or empty vectors and those with a null or non-finite
-    component take no part, and a query only meets vectors of its length. The
+    component take no part, and a query only meets vectors of its length. Rows
+    that share an id and a length count once, with the smallest of their vectors. The
     pivots come from at most ``sample`` vectors; they only affect speed.
 
     Queries and candidates meet in blocks of bounded size, so a task never
     holds more than one block of each.
     """
     whole = vectors.select(F.col(id_col).cast("long").alias("vec_id"), scaled(F.col(vector_col)).alias("vector"), queries.alias("asked"))
-    whole = saved(whole.where("vec_id IS NOT NULL AND size(vector) > 0").withColumn("size", F.size("vector")), "whole-vectors")
+    whole = whole.where("vec_id IS NOT NULL AND size(vector) > 0").groupBy("vec_id", F.size("vector").alias("size"))
+    whole = saved(whole.agg(F.min("vector").alias("vector"), F.max("asked").alias("asked")).select("vec_id", "vector", "asked", "size"), "whole-vectors")
     by_size = {r.size: (r.vectors, r.asked) for r in whole.groupBy("size").agg(F.count("*").alias("vectors"), F.count_if("asked").alias("asked")).collect()}
     chosen = {}
     for size in by_size:

@@ -27,5 +27,11 @@ def test_agrees_with_all_scores(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(1, [3.0, 0.0])] * 50 + [(2, [2.0, 0.0]), (2, [9.0, 0.0]), (3, [1.0, 1.0])]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=10).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 3 * 2**20), (0, 2, 2, 2 * 2**20), (0, 3, 3, 2**20)]
+
+
 def test_empty_table(spark):
     assert top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
