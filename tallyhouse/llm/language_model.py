@@ -1,10 +1,10 @@
 """A word n-gram language model of a whole corpus, and the log probability of texts under it.
 
 The model is an interpolated modified Kneser-Ney model of three words (Chen and
-Goodman, 1999). Tasks count in packed runs, sorted arrays of keys and counts,
-which are shuffled by ranges of the keys' hashes and merged there; every range
-thus gets its even share whatever the frequent words are. The merged ranges are
-the model: files of sorted hash arrays in the shared work folder, which the
+Goodman, 1999). Tasks count in packed runs, sorted arrays of mixed keys and
+their counts, which are shuffled by ranges of the mixed keys and merged there;
+every range thus gets its even share whatever the frequent words are. The merged
+ranges are the model: files of sorted arrays in the shared work folder, which the
 scoring tasks map into memory and search.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.file_store import open_store, write_whole
 from tallyhouse.llm.text_hashing import SPACED_WORDS, mix64, text_chunks, unmix64, word_hashes
-from tallyhouse.llm.work_tables import saved
+from tallyhouse.llm.work_tables import saved_once
 from tallyhouse.session import new_work_dir
 
 END = np.uint64(0x454E44)  # the token after a text's last word; no word hashes to it but by chance
@@ -45,6 +45,28 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def spans(rising: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a rising array, and where its run begins and ends."""
+    if len(rising):
+        cuts = [0, *(np.flatnonzero(np.diff(rising)) + 1).tolist(), len(rising)]
+        yield from zip(rising[cuts[:-1]].tolist(), cuts[:-1], cuts[1:], strict=True)
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Rising keys as the first one and the steps between them, each in as few bytes as the largest step needs."""
+    steps = np.diff(keys)
+    width = max((int(steps.max()).bit_length() + 7) // 8, 1) if len(steps) else 1
+    return bytes([width]) + keys[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[0])
+    keys = np.zeros((len(steps) + 1, 8), np.uint8)
+    keys[0] = np.frombuffer(data, np.uint8, 8, 1)
+    keys[1:, : data[0]] = steps
+    return np.cumsum(keys.view("<u8")[:, 0], dtype=np.uint64)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, in order, with the sum of its counts."""
     if not len(keys):
@@ -61,13 +83,12 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
 
 
 def run_batch(keys: np.ndarray, counts: np.ndarray, within: np.ndarray) -> pa.RecordBatch:
-    """A packed run as one row for each range; ``within`` has the ranges and rises."""
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(within)) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
-    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+    """A packed run of rising keys as one row for each range; ``within`` has the ranges and rises."""
+    parts = list(spans(within))
     columns = [
-        pa.array([int(within[i]) for i, _ in spans], pa.int32()),
-        pa.array([keys[i:j].tobytes() for i, j in spans], pa.binary()),
-        pa.array([narrowed(counts[i:j]).tobytes() for i, j in spans], pa.binary()),
+        pa.array([at for at, _, _ in parts], pa.int32()),
+        pa.array([packed(keys[i:j]) for _, i, j in parts], pa.binary()),
+        pa.array([narrowed(counts[i:j]).tobytes() for _, i, j in parts], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["range", "keys", "counts"])
 
@@ -83,7 +104,7 @@ def merged_ranges(runs: DataFrame, ranges: int, finish: Callable, schema: str, c
                     if keys:
                         yield from finish(now, *summed(np.concatenate(keys), np.concatenate(counts)))
                     now, keys, counts, size = at, [], [], 0
-                keys.append(np.frombuffer(k, np.uint64))
+                keys.append(unpacked(k))
                 width = len(c) // (len(keys[-1]) * columns)
                 counts.append(np.frombuffer(c, f"u{width}").reshape(-1, columns).astype(np.int64))
                 size += len(keys[-1])
@@ -101,11 +122,9 @@ def _runs_of(texts: Iterator[pa.RecordBatch], keys_of: Callable, ranges: int) ->
     held: list[np.ndarray] = []
 
     def run() -> pa.RecordBatch:
-        # runs are sorted by mixed key, the order of the ranges; mixing loses nothing
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        mixed = mix64(keys)
-        order = np.argsort(mixed)
-        return run_batch(keys[order], counts[order], range_of(mixed[order], ranges))
+        # mixing loses nothing, and spreads the keys evenly over the ranges
+        keys, counts = np.unique(mix64(np.concatenate(held)), return_counts=True)
+        return run_batch(keys, counts, range_of(keys, ranges))
 
     for batch in texts:
         for _, data, offsets in text_chunks(batch.column(0)):
@@ -117,31 +136,52 @@ def _runs_of(texts: Iterator[pa.RecordBatch], keys_of: Callable, ranges: int) ->
         yield run()
 
 
+class Counts:
+    """Rows of counts in a file: a byte for each count, and apart from them the rows that hold a larger one."""
+
+    def __init__(self, data: np.ndarray, columns: int):
+        self.size, large = data[:16].view(np.int64).tolist() if len(data) else (0, 0)
+        ends = 16 + 8 * large, 16 + 8 * large * (1 + columns)
+        self.large, self.values = data[16 : ends[0]].view(np.int64), data[ends[0] : ends[1]].view(np.int64).reshape(-1, columns)
+        self.small = data[ends[1] :].reshape(-1, columns)
+
+    def rows(self, places: np.ndarray | slice) -> np.ndarray:
+        rows = self.small[places].astype(np.int64)
+        wide = np.flatnonzero((rows == 255).any(axis=1))
+        if len(wide):
+            rows[wide] = self.values[np.searchsorted(self.large, wide if isinstance(places, slice) else places[wide])]
+        return rows
+
+    @staticmethod
+    def write(out, rows: np.ndarray) -> None:
+        large = np.flatnonzero((rows >= 255).any(axis=1))
+        for part in (np.array([len(rows), len(large)]), large, rows[large], np.minimum(rows, 255).astype(np.uint8)):
+            out.write(np.ascontiguousarray(part).tobytes())
+
+
 class SortedRanges:
     """Files of sorted hashes with counts, one for each range, mapped into memory as they are needed."""
 
     def __init__(self, folder: str, ranges: int):
         self.folder, self.ranges, self.files = folder, ranges, {}
 
-    def _file(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+    def file(self, at: int) -> tuple[np.ndarray, Counts]:
         if at not in self.files:
             data = map_file(f"{self.folder}/{at:07d}", np.uint8)
             n = int(data[:8].view(np.uint64)[0]) if len(data) else 0
-            counts = data[8 + 8 * n :]
-            self.files[at] = data[8 : 8 + 8 * n].view(np.uint64), counts.view(f"u{len(counts) // n}" if n else np.uint8)
+            self.files[at] = data[8 : 8 + 8 * n].view(np.uint64), Counts(data[8 + 8 * n :], 1)
         return self.files[at]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For sorted hashes: the range and place each would have there, and its count, 0 if it is absent."""
         within = range_of(hashes, self.ranges)
         places, counts = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(within)) + 1, [len(hashes)]]) if len(hashes) else [0]
-        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-            keys, values = self._file(int(within[i]))
+        for at, i, j in spans(within):
+            keys, values = self.file(at)
             if len(keys):
-                at = np.searchsorted(keys, hashes[i:j])
-                near = np.minimum(at, len(keys) - 1)
-                places[i:j], counts[i:j] = at, np.where(keys[near] == hashes[i:j], values[near], 0)
+                places[i:j] = np.searchsorted(keys, hashes[i:j])
+                near = np.minimum(places[i:j], len(keys) - 1)
+                counts[i:j] = np.where(keys[near] == hashes[i:j], values.rows(near)[:, 0], 0)
         return within, places, counts
 
 
@@ -157,12 +197,12 @@ def map_file(uri: str, kind: type) -> np.ndarray:
 
 
 def _write_range(folder: str, at: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-    """Write how many hashes there are, the hashes, and their counts in equal width."""
+    """Write how many hashes there are, the hashes, and their counts."""
 
     def write(out) -> None:
         out.write(np.uint64(len(hashes)).tobytes())
         out.write(np.ascontiguousarray(hashes).tobytes())
-        out.write(narrowed(counts).tobytes())
+        Counts.write(out, counts[:, None])
 
     write_whole(f"{folder}/{at:07d}", str(TaskContext.get().taskAttemptId()), write)
 
@@ -221,11 +261,9 @@ class Model:
     def keys_of_pairs(self, pairs: np.ndarray) -> np.ndarray:
         """The keys of pairs with the given ids, which rise."""
         keys = np.zeros(len(pairs), np.uint64)
-        within = np.searchsorted(self.pair_begins, pairs, "right") - 1
-        for at in np.unique(within):
-            mine = within == at
-            keys[mine] = unmix64(self.seen._file(int(at))[0][pairs[mine] - self.pair_begins[at]])
-        return keys
+        for at, i, j in spans(np.searchsorted(self.pair_begins, pairs, "right") - 1):
+            keys[i:j] = self.seen.file(at)[0][pairs[i:j] - self.pair_begins[at]]
+        return unmix64(keys)
 
     def triple_keys(self, pairs: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return pairs.astype(np.uint64) * np.uint64(self.vocabulary + 2) + ids.astype(np.uint64)
@@ -234,26 +272,39 @@ class Model:
         """For each id of a word or pair: its weight as a beginning, what follows it once, twice and more often, and its weight as an end."""
         known, back = np.unique(ids, return_inverse=True)
         rows = np.zeros((len(known), 5), np.int64)
-        within = known // RANGE_IDS
-        for at in np.unique(within):
+        for at, i, j in spans(known // RANGE_IDS):
             if (name, at) not in self.stats:
-                self.stats[name, at] = map_file(f"{self.folder}/{name}/{at:07d}", np.int64).reshape(-1, 5)
-            mine, table = within == at, self.stats[name, at]
-            place = known[mine] % RANGE_IDS
-            if len(table):
-                rows[mine] = table[np.minimum(place, len(table) - 1)] * (place < len(table))[:, None]
+                self.stats[name, at] = Counts(map_file(f"{self.folder}/{name}/{at:07d}", np.uint8), 5)
+            table, places = self.stats[name, at], known[i:j] % RANGE_IDS
+            held = int(np.searchsorted(places, table.size))
+            rows[i : i + held] = table.rows(places[:held])
         return rows[back]
 
     def log_probabilities(self, ids: np.ndarray, before: np.ndarray, context: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the token before it and the pair that ends there."""
-        alone = self.of_ids(ids)[:, 4]
+        pairs = self.of_ids(self.pair_ids(before, ids), "pair-stats")
+        return self._logs(ids, context, self.of_ids(ids), self.of_ids(before), pairs, self.of_ids(context, "pair-stats"))
+
+    def text_log_probabilities(self, ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each token of whole texts, which begin at ``firsts``."""
+        start = self.vocabulary + 1
+        pairs = self.pair_ids(_before(ids, firsts, start), ids)
+        # what a token's beginnings need was looked up for the token before it
+        words, ends = self.of_ids(ids), self.of_ids(pairs, "pair-stats")
+        first_word, first_pair = self.of_ids(np.array([start]))[0], self.of_ids(np.array([self.text_start]), "pair-stats")[0]
+        before, context = _before(words, firsts, first_word), _before(ends, firsts, first_pair)
+        return self._logs(ids, _before(pairs, firsts, self.text_start), words, before, ends, context)
+
+    def _logs(self, ids: np.ndarray, context: np.ndarray, *rows: np.ndarray) -> np.ndarray:
+        """The same, given what ``of_ids`` has of the tokens, those before them, the pairs that end in them, and their contexts."""
+        of_word, of_before, of_pair, of_context = rows
+        alone = of_word[:, 4]
         chance = np.full(len(ids), 1.0 / (self.vocabulary + 1))
         if self.pairs:
             chance = (alone - self.word_discounts[np.minimum(alone, 3)]) / self.pairs + self.word_rest * chance
-        paired = self.of_ids(self.pair_ids(before, ids), "pair-stats")[:, 4]
-        chance = interpolated(paired, self.of_ids(before), self.pair_discounts, chance)
+        chance = interpolated(of_pair[:, 4], of_before, self.pair_discounts, chance)
         mixed, back = np.unique(mix64(self.triple_keys(context, ids)), return_inverse=True)
-        return np.log10(interpolated(self.triples.find(mixed)[2][back], self.of_ids(context, "pair-stats"), self.triple_discounts, chance))
+        return np.log10(interpolated(self.triples.find(mixed)[2][back], of_context, self.triple_discounts, chance))
 
 
 def interpolated(count: np.ndarray, first: np.ndarray, off: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -273,8 +324,9 @@ def require_room(words: int, pairs: int = 0) -> None:
         raise OverflowError(f"{words} kinds of words and {pairs} kinds of word pairs are more than a model can number")
 
 
-def _before(ids: np.ndarray, firsts: np.ndarray, start: int) -> np.ndarray:
-    before = np.concatenate([[start], ids[:-1]])
+def _before(values: np.ndarray, firsts: np.ndarray, start: int | np.ndarray) -> np.ndarray:
+    """The value of the token before each one, and ``start`` for the first of each text."""
+    before = np.concatenate([[start], values[:-1]])
     before[firsts[:-1]] = start
     return before
 
@@ -287,7 +339,7 @@ def _write_stats(folder: str, at: int, ids: np.ndarray, rows: np.ndarray) -> Non
     places = (ids % np.uint64(RANGE_IDS)).astype(np.int64)
     table = np.zeros((int(places.max()) + 1, 5), np.int64)
     table[places] = rows
-    write_whole(f"{folder}/{at:07d}", str(TaskContext.get().taskAttemptId()), lambda out: out.write(table.tobytes()))
+    write_whole(f"{folder}/{at:07d}", str(TaskContext.get().taskAttemptId()), lambda out: Counts.write(out, table))
 
 
 def _stats_runs(begins: np.ndarray, counts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -327,12 +379,10 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return _runs_of(batches, lambda tokens, firsts: tokens, ranges)
 
     def write_words(at, keys, counts):
-        mixed = mix64(keys)
-        order = np.argsort(mixed)
-        _write_range(f"{folder}/words", at, mixed[order], counts[order, 0])
+        _write_range(f"{folder}/words", at, keys, counts[:, 0])
         yield pa.RecordBatch.from_pylist([{"range": at, "words": len(keys), "tokens": int(counts.sum())}])
 
-    words = saved(merged_ranges(texts.mapInArrow(count_words, RUNS), ranges, write_words, "range long, words long, tokens long"), "word-ranges").collect()
+    words = saved_once(merged_ranges(texts.mapInArrow(count_words, RUNS), ranges, write_words, "range long, words long, tokens long"), "word-ranges").collect()
     sizes = np.zeros(ranges + 1, np.int64)
     for row in words:
         sizes[row.range + 1] = row.words
@@ -350,13 +400,11 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return _runs_of(batches, keys_of, ranges)
 
     def write_pairs(at, keys, counts):
-        mixed = mix64(keys)
-        order = np.argsort(mixed)
-        _write_range(f"{folder}/pairs", at, mixed[order], counts[order, 0])
+        _write_range(f"{folder}/pairs", at, keys, counts[:, 0])
         yield pa.RecordBatch.from_pylist([{"range": at, "pairs": len(keys)}])
 
     sizes = np.zeros(ranges + 1, np.int64)
-    for row in saved(merged_ranges(texts.mapInArrow(count_pairs, RUNS), ranges, write_pairs, "range long, pairs long"), "pair-ranges").collect():
+    for row in saved_once(merged_ranges(texts.mapInArrow(count_pairs, RUNS), ranges, write_pairs, "range long, pairs long"), "pair-ranges").collect():
         sizes[row.range + 1] = row.pairs
     model = replace(model, pair_begins=np.cumsum(sizes))
     require_room(model.vocabulary, model.text_start)
@@ -372,19 +420,27 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return _runs_of(batches, keys_of, ranges)
 
     def write_triples(at, keys, counts):
-        known, counts, mixed = model.open(), counts[:, 0], mix64(keys)
-        order = np.argsort(mixed)
-        _write_range(f"{folder}/triples", at, mixed[order], counts[order])
-        pairs, ids = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(known.vocabulary + 2)))
-        inner = pairs < known.text_start
-        before = np.full(len(keys), start)
-        before[inner] = (known.keys_of_pairs(pairs[inner]) & np.uint64(2**32 - 1)).astype(np.int64)
-        # a pair weighs as much as it has kinds of tokens before it; at a text's start, where none can be, as often as it occurs
-        ends = known.pair_ids(before, ids), np.where(inner, 1, counts)
-        yield from _stats_runs(pairs[inner], counts[inner], *ends)
-
-    runs = f"{RUNS}, kinds array<long>"
-    triples = saved(merged_ranges(texts.mapInArrow(count_triples, RUNS), ranges, write_triples, runs), "triple-ranges")
+        _write_range(f"{folder}/triples", at, keys, counts[:, 0])
+        of_three = unmix64(keys) < np.uint64(model.text_start * (model.vocabulary + 2))  # a text's first token has no pair before it
+        yield pa.RecordBatch.from_pylist([{"kinds": _kinds(counts[of_three, 0])}])
+
+    triples = saved_once(merged_ranges(texts.mapInArrow(count_triples, RUNS), ranges, write_triples, "kinds array<long>"), "triple-ranges")
+
+    def count_by_pair(batches):
+        known = model.open()
+        for at in (at for batch in batches for at in batch.column(0).to_pylist()):
+            mixed, counts = known.triples.file(at)
+            keys = unmix64(mixed)
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts.rows(slice(None))[order, 0]
+            pairs, ids = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(known.vocabulary + 2)))
+            inner = pairs < known.text_start
+            before = np.full(len(keys), start)
+            before[inner] = (known.keys_of_pairs(pairs[inner]) & np.uint64(2**32 - 1)).astype(np.int64)
+            # a pair weighs as much as it has kinds of tokens before it; at a text's start, where none can be, as often as it occurs
+            ends = known.pair_ids(before, ids), np.where(inner, 1, counts)
+            for batch in _stats_runs(pairs[inner], counts[inner], *ends):
+                yield batch.select(["range", "keys", "counts"])
 
     def write_pair_stats(at, ids, rows):
         _write_stats(f"{folder}/pair-stats", at, ids, rows)
@@ -392,7 +448,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         yield from _stats_runs(keys >> np.uint64(32), rows[:, 4], keys & np.uint64(2**32 - 1), np.ones(len(keys), np.int64))
 
     pair_ranges = 1 + model.text_start // RANGE_IDS
-    pairs = saved(merged_ranges(triples.select("range", "keys", "counts"), pair_ranges, write_pair_stats, runs, 5), "pair-stats-ranges")
+    by_pair = spark.range(0, ranges, 1, ranges).mapInArrow(count_by_pair, RUNS)
+    pairs = saved_once(merged_ranges(by_pair, pair_ranges, write_pair_stats, f"{RUNS}, kinds array<long>", 5), "pair-stats-ranges")
 
     def write_stats(at, ids, rows):
         _write_stats(f"{folder}/stats", at, ids, rows)
@@ -400,7 +457,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         yield pa.RecordBatch.from_pylist([found | {"by_count": [int((rows[:, 4] == k).sum()) for k in (1, 2)] + [int((rows[:, 4] > 2).sum())]}])
 
     id_ranges = 1 + (start + 1) // RANGE_IDS
-    stats = saved(
+    stats = saved_once(
         merged_ranges(pairs.select("range", "keys", "counts"), id_ranges, write_stats, "pairs long, kinds array<long>, by_count array<long>", 5), "stats-ranges"
     )
     model.triple_discounts = discounts(_totals(triples, "kinds", 4))
@@ -420,7 +477,6 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``base_score`` (add-one smoothed single words), ``score``, and
     ``perplexity``. A null text is empty: its one token is the end.
     """
-    start = model.vocabulary + 1
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -430,9 +486,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                 tokens, firsts = tokens_of(data, offsets)
                 ids, counts = known.ids(tokens)
                 single = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
-                before = _before(ids, firsts, start)
-                context = _before(known.pair_ids(before, ids), firsts, known.text_start)
-                whole = known.log_probabilities(ids, before, context)
+                whole = known.text_log_probabilities(ids, firsts)
                 of_text = [np.add.reduceat(x, firsts[:-1]) for x in ((counts > 0).astype(np.int64), single, whole)]
                 sizes = np.diff(firsts)
                 columns = [batch.column(0).slice(row, len(sizes)), sizes, of_text[0], np.full(len(sizes), model.tokens), *of_text[1:]]

@@ -19,6 +19,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_once(df: DataFrame, label: str) -> DataFrame:
+    """Like ``saved``, and free the disk that the shuffles of ``df`` took; for a table that nothing else reads."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return saved(df, label)
+    finally:
+        conf.set(setting, before)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark a saved table for broadcast when its row count allows it.
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import glob
 import math
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -107,3 +109,27 @@ def test_more_words_than_ids_are_an_error():
     for words, pairs in ((2**32 - 1, 0), (2**32 - 2, 2**32 - 1)):
         with pytest.raises(OverflowError):
             language_model.require_room(words, pairs)
+
+
+def test_model_takes_few_bytes_for_each_word_pair(spark):
+    rng = np.random.default_rng(1)
+    texts = [(" ".join(map(str, rng.integers(0, 3000, 500))),) for _ in range(100)]
+    model = train(spark.createDataFrame(texts, "text string"))
+    sizes = {name: sum(os.path.getsize(f) for f in glob.glob(f"{model.folder.removeprefix('file:')}/{name}/[0-9]*")) for name in ("pairs", "pair-stats")}
+    assert model.text_start > 40_000
+    assert sizes["pairs"] < 9.1 * model.text_start
+    assert sizes["pair-stats"] < 5.1 * model.text_start
+
+
+def test_large_counts_stand_apart_from_small_ones(tmp_path):
+    rows = np.array([[1, 0], [254, 255], [0, 2**40], [3, 4]])
+    with open(tmp_path / "counts", "wb") as out:
+        language_model.Counts.write(out, rows)
+    table = language_model.Counts(np.fromfile(tmp_path / "counts", np.uint8), 2)
+    assert table.rows(slice(None)).tolist() == rows.tolist()
+    assert table.rows(np.array([2, 0, 1, 2])).tolist() == rows[[2, 0, 1, 2]].tolist()
+
+
+def test_packed_keys_stay_whole():
+    for keys in ([7], [0, 2**64 - 1], [3, 3, 4, 300], sorted({0, 1, 2**63, 2**63 + 1})):
+        assert language_model.unpacked(language_model.packed(np.array(keys, np.uint64))).tolist() == keys
