@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.ingest import SOURCE_FILE, accepted_from_staged, rejected_from_staged, with_typing
-from tallyhouse.operators.layers import quality_filter, with_sales_columns
+from tallyhouse.operators.layers import quality_filter, with_derived_columns, with_sales_columns
 from tallyhouse.schemas import BRONZE, RECORD_FIELDS, SILVER, SILVER_PARTITIONS
 from tallyhouse.sinks.monthly_versions import matching_paths
 from tallyhouse.sources.order_csv import read_order_csv
@@ -49,17 +49,19 @@ def new_records(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Silver rows whose record is not among the ``held`` ones, each record once.
 
     Records are the same when all 20 fields are equal, nulls and NaN included.
-    Each keeps the first file by name that has it.
+    Each keeps the first file by name that has it. New and held records are
+    grouped together, so each is shuffled once, and only its fields are.
     """
-    others = [name for name in FILE_SILVER.fieldNames() if name not in (SOURCE_FILE, *RECORD_FIELDS)]
-    # all other columns follow from the record
-    once = rows.groupBy(*RECORD_FIELDS).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE), *[F.first(n).alias(n) for n in others])
     # Equal records have equal dates, so only the months of the new rows are read; their list is short.
     month = F.coalesce(F.col("Year") * 12 + F.col("Month"), F.lit(0))
-    months = [r.month for r in rows.select(month.alias("month")).distinct().collect()]
-    known = held.where(month.isin(months)).select(*[F.col(n).alias(f"held_{n}") for n in RECORD_FIELDS])
-    same = [F.col(n).eqNullSafe(F.col(f"held_{n}")) for n in RECORD_FIELDS]
-    return once.join(known, same, "left_anti").select(*FILE_SILVER.fieldNames())
+    seen = rows.select(month.alias("month"), SOURCE_FILE).distinct().collect()
+    # files are numbered by name, as Spark aggregates numbers without sorting the rows
+    names = sorted({r[SOURCE_FILE] for r in seen})
+    files = F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(names)), f"file long, {SOURCE_FILE} string"))
+    known = held.where(month.isin([*{r.month for r in seen}])).select(*RECORD_FIELDS, F.lit(-1).cast("long").alias("file"))
+    records = rows.join(files, SOURCE_FILE).select(*RECORD_FIELDS, "file").unionByName(known)
+    first = records.groupBy(*RECORD_FIELDS).agg(F.min("file").alias("file")).where("file >= 0")
+    return with_derived_columns(first.join(files, "file")).select(*FILE_SILVER.fieldNames())
 
 
 def load_new_files(spark: SparkSession, exports: str, paths: FileLoadPaths) -> None:

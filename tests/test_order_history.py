@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import multiset, spark_rows
 from tallyhouse.operators.anomalies import daily_revenue, unusual_days
@@ -17,7 +18,7 @@ from tallyhouse.schemas import RECORD_FIELDS
 from tallyhouse.session import new_work_dir
 from tallyhouse.sinks.monthly_versions import current_months
 from tallyhouse.sources.order_csv import read_order_csv
-from tallyhouse.streaming.order_files import FILE_SILVER, FileLoadPaths, load_new_files, read_file_silver
+from tallyhouse.streaming.order_files import FILE_SILVER, FileLoadPaths, load_new_files, new_records, read_file_silver
 
 LOAD = "OrderID string, order_day date, status string, valid_from date"
 JAN, FEB = dt.date(2024, 1, 30), dt.date(2024, 2, 3)
@@ -110,3 +111,14 @@ def test_files_and_records_load_once(spark, odd):
         want.setdefault(next(iter(multiset([row[1 : 1 + len(RECORD_FIELDS)]]))), row)
     assert multiset(once) == multiset(want.values())
     assert multiset(spark_rows(whole.parquet(lake.rejects))) == multiset(spark_rows(rejected_records(files)))
+
+
+def test_new_records_are_shuffled_once(spark):
+    held = spark.range(3).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FILE_SILVER])
+    rows = held.withColumn("source_file", F.lit("b.csv")).withColumn("OrderID", F.lit("1"))
+    rows = rows.unionByName(rows.withColumn("source_file", F.lit("a.csv"))).unionByName(held.withColumn("source_file", F.lit("a.csv")))
+    added = new_records(rows, held)
+    assert [(r.source_file, r.OrderID) for r in added.collect()] == [("a.csv", "1")]
+    plan = added._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+    assert added._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("hashpartitioning") == 1
