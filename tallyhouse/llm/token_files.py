@@ -54,8 +54,8 @@ class PieceEncoder:
     separators: they drop them, and no token or rule reaches across one. With
     any other one, whole texts are encoded. If a tokenizer's tokens also
     mark the ends of words, it reads upper case as lower case and sets words
-    apart from a full stop or comma, plain words are looked up without either
-    and encoded together, which saves most of the work.
+    apart from a full stop or comma, words of letters are looked up without
+    either and encoded together, which saves most of the work.
     """
 
     def __init__(self, definition: str):
@@ -71,6 +71,7 @@ class PieceEncoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix and self._ids("Word.") == self._ids("word") + self._ids("."):
             self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.marks_ends = bool(self.ends.any())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_piece:
@@ -87,32 +88,44 @@ class PieceEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _parts(self, piece: str) -> tuple[str, ...]:
-        word, end = (piece[:-1], piece[-1:]) if piece[-1:] in (".", ",") else (piece, "")
-        if word.isascii() and word.isalpha() and self.ends.any():
-            return (word.lower(), end) if end else (word.lower(),)
+        word, end = (piece[:-1], piece[-1]) if piece.endswith((".", ",")) else (piece, "")
+        if self.marks_ends and word.isalpha():
+            word = word.lower() if word.isascii() else word
+            return (word, end) if end else (word,)
         return (piece,)
 
+    def _learn_together(self, words: list[str]) -> list[str]:
+        """Encode words of letters as one text; returns them, or none if their tokens cannot be told apart."""
+        ids = np.array(self._ids(" ".join(words)), np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if not words or len(ends) != len(words):
+            return []
+        packed, stops = ids.tobytes(), (ends * ids.itemsize).tolist()
+        self.known.update((word, packed[i:j]) for word, i, j in zip(words, [0, *stops[:-1]], stops, strict=True))
+        return words
+
     def _learn(self, pieces: list[str]) -> None:
-        parts = {}
+        known, older = self.known, self.older
+        missing, split = set(), {}
         for piece in pieces:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
+            if piece in older:
+                known[piece] = older[piece]
+            elif (own := self._parts(piece)) == (piece,):
+                missing.add(piece)
             else:
-                parts[piece] = self._parts(piece)
-        missing = {part for own in parts.values() for part in own if part not in self.known}
-        plain = [part for part in missing if part.isascii() and part.isalpha() and part.islower()] if self.ends.any() else []
-        if plain:
-            ids = np.array(self._ids(" ".join(plain)), np.uint32)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(plain):
-                self.known.update((word, ids[i:j].tobytes()) for word, i, j in zip(plain, [0, *ends[:-1]], ends, strict=True))
-                missing.difference_update(plain)
+                split[piece] = own
+        missing.update(part for own in split.values() for part in own if part not in known)
+        if self.marks_ends:
+            words = [part for part in missing if part.isalpha()]
+            # Letters that fall apart in lower case would make the count of ends useless, so they stay with the others.
+            for plain in ([w for w in words if w.isascii()], [w for w in words if not w.isascii() and w.lower().isalpha()]):
+                missing.difference_update(self._learn_together(plain))
         others = list(missing)
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, np.uint32).tobytes()
-        for piece, own in parts.items():
-            self.known[piece] = b"".join(map(self.known.__getitem__, own))
-        self.size += sum(2 * len(piece) + len(self.known[piece]) + PIECE_OVERHEAD for piece in pieces)
+            known[part] = np.array(found.ids, np.uint32).tobytes()
+        for piece, own in split.items():
+            known[piece] = known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]
+        self.size += 2 * sum(map(len, pieces)) + sum(len(known[piece]) for piece in pieces) + PIECE_OVERHEAD * len(pieces)
 
 
 @lru_cache(maxsize=1)

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.token_files import pack, read_documents, read_ids, unpack, write_token_blocks
+from tallyhouse.llm.token_files import PieceEncoder, pack, read_documents, read_ids, unpack, write_token_blocks
 from tallyhouse.session import new_work_dir
 
 
@@ -52,3 +53,27 @@ def test_tokenizer_whose_tokens_hold_spaces(spark):
     write_token_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder, path, 2)
     want = [[*found.ids, 2] for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [r.ids for r in sorted(read_documents(spark, folder).collect(), key=lambda r: r.doc_id)] == want
+
+
+def test_words_with_accents_are_encoded_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer, alone = PieceEncoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path), set()
+
+    class Watched:
+        encode = staticmethod(tokenizer.encode)
+
+        def encode_batch_fast(self, texts, **options):
+            alone.update(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = "Élan, garçon naïve. 日本 ΣΑΣ Straße ŉ İzmir e\u0301té ǅ ª x"
+    assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert alone == {",", ".", "İzmir", "e\u0301té"}
+
+
+def test_letters_that_fall_apart_keep_their_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "naïve \u0958 été"  # the letter in the middle becomes a letter and a mark
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert PieceEncoder(Path(path).read_text("utf-8")).encode([text])[0].tolist() == want
