@@ -15,15 +15,18 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
+TEXT_BYTES = 4 << 20  # how much text is encoded at a time
 CACHED_BYTES = 64 << 20
 PIECE_OVERHEAD = 150  # what a dictionary entry takes besides its text and ids
 SPACED = "Ab  cd\nef, 12 \n x. éa"  # a text with all kinds of separators
@@ -33,23 +36,43 @@ BLOCKS = "part int, block int, first long, ids long, bits int, doc_ids array<lon
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as one string of bits, the highest bit of each first."""
-    flags = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-    return np.packbits(flags[:, 32 - bits :]).tobytes()
+    wide = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return wide[:, 4 - bits // 8 :].tobytes()
+    return np.packbits(np.unpackbits(wide, axis=1)[:, 32 - bits :]).tobytes()
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` up to ``stop`` of a packed block."""
     first = start * bits // 8
     data = np.frombuffer(packed, np.uint8, offset=first, count=-(-stop * bits // 8) - first)
+    if bits % 8 == 0:
+        whole = np.zeros((stop - start, 4), np.uint8)
+        whole[:, 4 - bits // 8 :] = data.reshape(-1, bits // 8)
+        return whole.view(">u4").ravel().astype(np.uint32)
     flags = np.unpackbits(data)[start * bits - first * 8 :][: (stop - start) * bits]
     wide = np.zeros((stop - start, 32), np.uint8)
     wide[:, 32 - bits :] = flags.reshape(-1, bits)
     return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
 
 
+def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and lengths, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+
+
+def strings(column: pa.Array) -> list[str]:
+    """The values of a column of texts, which pyarrow's ``to_pylist`` would turn into scalars one by one."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class PieceEncoder:
     """Encodes texts as a tokenizer does, asking it once for each different piece.
 
+    Texts are cut into pieces, and the ids of pieces put together again, by
+    columns: Python handles each different piece of some texts once.
+
     This holds for tokenizers that treat spaces and line feeds as mere
     separators: they drop them, and no token or rule reaches across one. With
     any other one, whole texts are encoded. If a tokenizer's tokens also
@@ -76,23 +99,45 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_piece:
             return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        if self.size > CACHED_BYTES:
-            self.known, self.older, self.size = {}, self.known, 0
-        new = [piece for piece in set().union(*pieces) if piece not in self.known]
-        if new:
-            self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in pieces]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        ids, lengths = self._ids_of_pieces(pieces.dictionary)
+        order = pieces.indices.to_numpy()
+        found = runs(ids, (np.cumsum(lengths) - lengths)[order], lengths[order])
+        bounds = np.concatenate([[0], np.cumsum(lengths[order])])[split.offsets.to_numpy()]
+        return [found[i:j] for i, j in pairwise(bounds.tolist())]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _parts(self, piece: str) -> tuple[str, ...]:
-        word, end = (piece[:-1], piece[-1]) if piece.endswith((".", ",")) else (piece, "")
-        if self.marks_ends and word.isalpha():
-            word = word.lower() if word.isascii() else word
-            return (word, end) if end else (word,)
-        return (piece,)
+    def _ids_of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different pieces, one after another, and how many each piece has."""
+        if not self.marks_ends:
+            return self._look_up(strings(pieces))
+        words = pc.utf8_rtrim(pieces, ".,")
+        cut = pc.subtract(pc.binary_length(pieces), pc.binary_length(words))
+        plain = pc.and_(pc.utf8_is_alpha(words), pc.less_equal(cut, 1))
+        parts = pc.if_else(plain, pc.ascii_lower(words), pieces).dictionary_encode()
+        ids, lengths = self._look_up([*strings(parts.dictionary), ".", ","])
+        starts, lengths = np.append(np.cumsum(lengths) - lengths, 0), np.append(lengths, 0)
+        # Each piece is a part and what follows it: a full stop, a comma or, as the last of the lengths says, nothing.
+        both = np.full((len(pieces), 2), len(lengths) - 1)
+        both[:, 0] = parts.indices.to_numpy()
+        ended = pc.and_(plain, pc.equal(cut, 1))
+        for back, mark in ((3, "."), (2, ",")):
+            both[pc.and_(ended, pc.ends_with(pieces, mark)).to_numpy(zero_copy_only=False), 1] = len(lengths) - back
+        return runs(ids, starts[both.ravel()], lengths[both.ravel()]), lengths[both].sum(axis=1)
+
+    def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after another, and how many each part has."""
+        if self.size > CACHED_BYTES:
+            self.known, self.older, self.size = {}, self.known, 0
+        new = {part for part in parts if part not in self.known}
+        if new:
+            self._learn(new)
+        found = [self.known[part] for part in parts]
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        return ids, np.fromiter(map(len, found), np.int64, len(found)) // ids.itemsize
 
     def _learn_together(self, words: list[str]) -> list[str]:
         """Encode words of letters as one text; returns them, or none if their tokens cannot be told apart."""
@@ -104,17 +149,10 @@ class PieceEncoder:
         self.known.update((word, packed[i:j]) for word, i, j in zip(words, [0, *stops[:-1]], stops, strict=True))
         return words
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, parts: set[str]) -> None:
         known, older = self.known, self.older
-        missing, split = set(), {}
-        for piece in pieces:
-            if piece in older:
-                known[piece] = older[piece]
-            elif (own := self._parts(piece)) == (piece,):
-                missing.add(piece)
-            else:
-                split[piece] = own
-        missing.update(part for own in split.values() for part in own if part not in known)
+        missing = {part for part in parts if part not in older}
+        known.update((part, older[part]) for part in parts - missing)
         if self.marks_ends:
             words = [part for part in missing if part.isalpha()]
             # Letters that fall apart in lower case would make the count of ends useless, so they stay with the others.
@@ -123,9 +161,7 @@ class PieceEncoder:
         others = list(missing)
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[part] = np.array(found.ids, np.uint32).tobytes()
-        for piece, own in split.items():
-            known[piece] = known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]
-        self.size += 2 * sum(map(len, pieces)) + sum(len(known[piece]) for piece in pieces) + PIECE_OVERHEAD * len(pieces)
+        self.size += sum(2 * len(part) + len(known[part]) + PIECE_OVERHEAD for part in parts)
 
 
 @lru_cache(maxsize=1)
@@ -168,8 +204,9 @@ def write_token_blocks(
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                piece = batch.slice(row, 500)
+            rows = max(1, TEXT_BYTES * batch.num_rows // max(1, batch.nbytes))
+            for row in range(0, batch.num_rows, rows):
+                piece = batch.slice(row, rows)
                 encoded = encoder.encode([x or "" for x in piece.column(1).to_pylist()])
                 for doc_id, ids in zip(piece.column(0).to_pylist(), encoded, strict=True):
                     doc_ids.append(doc_id)

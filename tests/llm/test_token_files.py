@@ -77,3 +77,12 @@ def test_letters_that_fall_apart_keep_their_ids():
     text = "naïve \u0958 été"  # the letter in the middle becomes a letter and a mark
     want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert PieceEncoder(Path(path).read_text("utf-8")).encode([text])[0].tolist() == want
+
+
+def test_a_word_is_looked_up_once_whatever_ends_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = PieceEncoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
+    texts = ["Word, word. WORD\nword", "", "word.", ". ,  word"]
+    want = [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == want
+    assert set(encoder.known) == {"word", ".", ",", ""}
